@@ -115,3 +115,14 @@ def mean_of(col: Column) -> Column:
 def round_half_up(col: Column, scale: int) -> Column:
     """Round half away from zero through decimal arithmetic, as a double."""
     return F.round(col.cast("decimal(38,12)"), scale).cast("double")
+
+
+def add_months(day: _dt.date, months: int) -> _dt.date:
+    """Calendar month arithmetic as Spark's add_months: the day is clamped to
+    the end of the target month."""
+    import calendar
+
+    index = day.year * 12 + (day.month - 1) + months
+    year, month = divmod(index, 12)
+    last = calendar.monthrange(year, month + 1)[1]
+    return _dt.date(year, month + 1, min(day.day, last))

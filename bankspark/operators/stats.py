@@ -57,7 +57,13 @@ def exact_percentile(df: DataFrame, group_cols: Sequence[str], value_col: str, p
 
     targets = buckets.filter(in_bucket("_lo") | in_bucket("_hi")) \
         .select(*g, "_b", "_before", "_lo", "_hi", "_frac")
-    ranked = per_value.join(targets, [*g, "_b"], "inner")
+    # Group keys may be null (a null category is a group of its own), so the
+    # join matches them null-safely.
+    pv, tg = per_value.alias("pv"), targets.alias("tg")
+    cond = [F.col(f"pv.{c}").eqNullSafe(F.col(f"tg.{c}")) for c in [*g, "_b"]]
+    ranked = pv.join(tg, cond, "inner").select(
+        *[F.col(f"pv.{c}").alias(c) for c in [*g, "_b", "_v", "_c"]],
+        "tg._before", "tg._lo", "tg._hi", "tg._frac")
     w_val = Window.partitionBy(*g, "_b").orderBy("_v")
     ranked = ranked.withColumn("_end", F.col("_before") + F.sum("_c").over(w_val))
     ranked = ranked.withColumn("_start", F.col("_end") - F.col("_c"))
