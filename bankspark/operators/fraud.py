@@ -210,7 +210,7 @@ def fraud_dashboard(anomalies: DataFrame, as_of) -> DataFrame:
     """Anomalies for analysts: masked customer id, labelled level, first reason."""
     level = F.col("fraud_risk_level")
     flags = F.col("alert_flags")
-    first_flag = F.element_at(flags, 1)
+    first_flag = F.try_element_at(flags, F.lit(1))
     return anomalies.select(
         F.to_date(ts_lit(as_of)).alias("alert_date"),
         F.hour(ts_lit(as_of)).alias("alert_hour"),

@@ -90,8 +90,16 @@ def read_summary(spark: SparkSession, summary_root: str) -> DataFrame:
         .parquet(summary_root).select(*fct.SUMMARY_COLUMNS)
 
 
+def by_partition(df: DataFrame, *keys: str) -> DataFrame:
+    """Range-cluster rows on the partition columns (then ``keys``) before a
+    partitioned write, so each task writes few partition folders and a large
+    partition still spreads over several tasks."""
+    return df.repartitionByRange(*keys)
+
+
 def write_summary(summary: DataFrame, summary_root: str) -> DataFrame:
-    summary.write.mode("overwrite").partitionBy("summary_date").parquet(summary_root)
+    by_partition(summary, "summary_date", "customer_key").write.mode("overwrite") \
+        .partitionBy("summary_date").parquet(summary_root)
     return read_summary(summary.sparkSession, summary_root)
 
 
@@ -134,7 +142,8 @@ def archive_range(m: Marts, archive_path: str | None, start=None, end=None) -> t
     rows = arc.archive_rows(txns, m.staged, m.profile, existing, m.as_of) \
         .withColumn("load_id", F.lit(load_id))
     obs = Observation("archived")
-    rows.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append") \
+    by_partition(rows, "archive_year", "archive_month", "transaction_date") \
+        .observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append") \
         .partitionBy("archive_year", "archive_month").parquet(path)
     out = m.spark.read.schema(rows.schema).parquet(path).filter(F.col("load_id") == load_id) \
         .select(*arc.ARCHIVE_COLUMNS)
