@@ -179,7 +179,7 @@ def account_balance_daily(facts: DataFrame, account_dim: DataFrame,
     j = daily.join(acct, "account_id", "left").join(cur, "_owner", "left")
     limit = F.col("credit_limit")
     owed = F.greatest(-F.col("closing_balance"), F.lit(0))
-    util = F.least(F.round(owed * 100 / limit, 2), F.lit(999.99))
+    util = F.least(F.round(owed * 100 / limit, 2), F.lit(999.99).cast("decimal(5,2)"))
     return j.select(
         F.coalesce(F.col("account_key"), F.lit(-1)).cast("long").alias("account_key"),
         date_key("transaction_date").alias("date_key"),

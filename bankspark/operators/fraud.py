@@ -216,7 +216,7 @@ def fraud_dashboard(anomalies: DataFrame, as_of) -> DataFrame:
         F.hour(ts_lit(as_of)).alias("alert_hour"),
         F.concat(F.left(F.col("customer_id"), F.lit(8)), F.lit("***")).alias("customer_id_masked"),
         "transaction_id",
-        F.round("amount", 2).alias("amount"),
+        F.round("amount", 2).cast("decimal(15,2)").alias("amount"),
         F.col("merchant_category").alias("merchant_type"),
         F.col("channel").alias("transaction_channel"),
         ladder([(level == k, v) for k, v in RISK_LABELS.items()], F.lit(None).cast("string"))
@@ -225,7 +225,7 @@ def fraud_dashboard(anomalies: DataFrame, as_of) -> DataFrame:
         ladder([(first_flag == k, v) for k, v in REASON_LABELS], "Multiple Factors")
         .alias("primary_alert_reason"),
         "transactions_last_hour",
-        F.round("amount_last_24h", 2).alias("total_amount_24h"),
+        F.round("amount_last_24h", 2).cast("decimal(25,2)").alias("total_amount_24h"),
         ts_lit(as_of).alias("alert_time"),
     )
 
