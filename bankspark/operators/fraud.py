@@ -78,12 +78,13 @@ def velocity_features(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> Data
     """Each transaction of the last ``velocity_days`` days with its customer's
     trailing 1-hour and 24-hour activity, counted over window rows only."""
     w = _window(txns, as_of, rules.velocity_days).withColumn("transaction_amount", F.abs("amount"))
-    act = trailing_activity(
-        w.withColumn("row_id", F.col("transaction_id")), "customer_id", "transaction_timestamp",
-        "transaction_amount", "merchant_category")
-    return w.join(act, w["transaction_id"] == act["row_id"], "inner").select(
-        "transaction_id", "customer_id", "transaction_timestamp", "amount", "merchant_category",
-        "channel", "description", "transaction_amount",
+    carried = ["customer_id", "transaction_timestamp", "amount", "merchant_category", "channel",
+               "description", "transaction_amount"]
+    act = trailing_activity(w.withColumn("row_id", F.col("transaction_id")), "customer_id",
+                            "transaction_timestamp", "transaction_amount", "merchant_category",
+                            payload=carried)
+    return act.select(
+        F.col("row_id").alias("transaction_id"), *carried[:-1], "transaction_amount",
         F.hour("transaction_timestamp").alias("transaction_hour"),
         day_of_week_sunday0("transaction_timestamp").alias("day_of_week"),
         F.col("count_short").alias("transactions_last_hour"),

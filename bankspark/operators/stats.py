@@ -79,105 +79,138 @@ def exact_percentile(df: DataFrame, group_cols: Sequence[str], value_col: str, p
         *g, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias(out_col))
 
 
+def _day_of(micros: Column) -> Column:
+    return F.floor(micros / MICROS_PER_DAY).cast("long")
+
+
 def trailing_activity(rows: DataFrame, key: str, ts: str, amount: str, category: str,
-                      short_hours: int = 1, long_hours: int = 24) -> DataFrame:
+                      short_hours: int = 1, long_hours: int = 24,
+                      payload: Sequence[str] = ()) -> DataFrame:
     """Per row, the key's activity in trailing time frames ending at the row.
 
     For a row at time t: rows of the same key with time in [t - short, t] and
     in [t - long, t] (both ends and tied times included, the row itself too),
     the sum of ``amount`` over the long frame (nulls skipped, null when none)
     and the number of distinct non-null ``category`` values in the long frame.
-
-    ``rows`` must be keyed by ``row_id``. Counts are differences of running
-    counts: N(<= t) - N(< t - frame). Running counts are computed per
-    (key, day) partition and offset by the key's total of earlier days, taken
-    from a small per-(key, day) table, so a very busy key never sits in one
-    task and no frame is re-aggregated per row. Distinct categories count the
-    merged coverage intervals [s, s + long] of each category that contain t:
-    +1 where an interval starts, -1 just after it ends.
+    ``rows`` must be keyed by ``row_id``; the ``payload`` columns are carried
+    through to the output.
+
+    Counts are differences of running counts, N(<= t) - N(< t - frame), read
+    off one event stream holding the rows and a probe at t - short and
+    t - long for each. Running counts are computed per (key, day) partition
+    and offset by the key's totals of earlier days from a small per-(key, day)
+    table, so a very busy key never sits in one task and no frame is
+    re-aggregated per row. A category counts at t when one of its merged
+    coverage runs [s, s + long] holds t: the runs started at or before t
+    minus the runs whose last occurrence lies before t - long. Run starts and
+    ends need each row's previous and next occurrence of its category: within
+    the day from a window, across days from the per-(key, day) table.
+
+    The whole rows cross two shuffles, by (key, day) and by row_id; the rest
+    moves per-(key, day) summaries.
     """
     short_us, long_us = short_hours * MICROS_PER_HOUR, long_hours * MICROS_PER_HOUR
     base = rows.select(
         "row_id", F.col(key).alias("_k"), epoch_micros(F.col(ts)).alias("_t"),
         F.col(amount).alias("_a"), F.col(category).alias("_m"),
-    ).withColumn("_d", F.floor(F.col("_t") / MICROS_PER_DAY).cast("long"))
-
-    # Previous and next occurrence of the same (key, category): within a day
-    # by a window, across days through per-(key, day, category) bounds.
-    cats = base.filter(F.col("_m").isNotNull())
-    bounds = cats.groupBy("_k", "_m", "_d").agg(F.min("_t").alias("_tmin"), F.max("_t").alias("_tmax"))
-    w_days = Window.partitionBy("_k", "_m").orderBy("_d")
-    bounds = bounds.select(
-        "_k", "_m", "_d",
-        F.lag("_tmax").over(w_days).alias("_prev_day_max"),
-        F.lead("_tmin").over(w_days).alias("_next_day_min"),
-    )
-    w_cat = Window.partitionBy("_k", "_d", "_m").orderBy("_t")
-    cats = cats.join(bounds, ["_k", "_m", "_d"], "left").select(
-        "row_id", "_k", "_t",
-        F.coalesce(F.lag("_t").over(w_cat), F.col("_prev_day_max")).alias("_prev"),
-        F.coalesce(F.lead("_t").over(w_cat), F.col("_next_day_min")).alias("_next"),
+        F.struct(*[F.col(c) for c in payload]).alias("_p"),
+    ).withColumn("_d", _day_of(F.col("_t")))
+
+    # Per (key, day): totals of the day and the category bounds of the days
+    # around it. Days that only hold probes (the day before a row's day) get a
+    # zero-total entry, so every event finds its carry row.
+    totals = base.groupBy("_k", "_d").agg(
+        F.count(F.lit(1)).alias("_tn"), F.sum("_a").alias("_tsa"), F.count("_a").alias("_tna"))
+    probe_days = base.select("_k", (F.col("_d") - 1).alias("_d")).distinct()
+    days = totals.unionByName(
+        probe_days.select("_k", "_d", F.lit(0).cast("long").alias("_tn"),
+                          F.lit(None).cast(totals.schema["_tsa"].dataType).alias("_tsa"),
+                          F.lit(0).cast("long").alias("_tna"))) \
+        .groupBy("_k", "_d").agg(F.sum("_tn").alias("_tn"), F.sum("_tsa").alias("_tsa"),
+                                 F.sum("_tna").alias("_tna"))
+    before = Window.partitionBy("_k").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    carry = days.select(
+        "_k", "_d",
+        F.coalesce(F.sum("_tn").over(before), F.lit(0)).alias("_cn"),
+        F.coalesce(F.sum("_tsa").over(before), F.lit(0)).alias("_csa"),
+        F.coalesce(F.sum("_tna").over(before), F.lit(0)).alias("_cna"),
     )
-    starts = cats.select("row_id", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > long_us))
-                         .alias("_start"))
-    ends = cats.filter(F.col("_next").isNull() | (F.col("_next") - F.col("_t") > long_us)) \
-        .select("_k", (F.col("_t") + long_us).alias("_t"))
+    cat_days = base.filter(F.col("_m").isNotNull()).groupBy("_k", "_m", "_d").agg(
+        F.min("_t").alias("_tmin"), F.max("_t").alias("_tmax"))
+    w_days = Window.partitionBy("_k", "_m").orderBy("_d")
+    cat_days = cat_days.select(
+        "_k", "_d", F.struct(
+            F.col("_m").alias("m"),
+            F.lag("_tmax").over(w_days).alias("prev"),
+            F.lead("_tmin").over(w_days).alias("next")).alias("_b"))
+    bounds = cat_days.groupBy("_k", "_d").agg(F.collect_list("_b").alias("_bounds"))
+    carry = carry.join(bounds, ["_k", "_d"], "left")
 
     # Event stream. kind orders events at one instant: probes for "< x" (0)
-    # before real rows (1) before interval ends (2).
-    def ev(df: DataFrame, kind: int, tag: str, n, a, an, dcount) -> DataFrame:
-        return df.select(
-            F.col("row_id") if "row_id" in df.columns else F.lit(None).cast("string").alias("row_id"),
-            "_k", "_t", F.lit(kind).alias("_kind"), F.lit(tag).alias("_tag"),
-            n.alias("_n"), a.alias("_sa"), an.alias("_na"), dcount.alias("_dc"),
-        )
-
-    zero_a = F.lit(None).cast(base.schema["_a"].dataType)
-    real = base.join(starts, "row_id", "left")
-    events = ev(real, 1, "row", F.lit(1), F.col("_a"), F.col("_a").isNotNull().cast("int"),
-                F.coalesce(F.col("_start"), F.lit(False)).cast("int")) \
-        .unionByName(ev(base.withColumn("_t", F.col("_t") - short_us), 0, "short",
-                        F.lit(0), zero_a, F.lit(0), F.lit(0))) \
-        .unionByName(ev(base.withColumn("_t", F.col("_t") - long_us), 0, "long",
-                        F.lit(0), zero_a, F.lit(0), F.lit(0))) \
-        .unionByName(ev(ends, 2, "end", F.lit(0), zero_a, F.lit(0), F.lit(-1)))
-    events = events.withColumn("_d", F.floor(F.col("_t") / MICROS_PER_DAY).cast("long"))
-
-    totals = events.groupBy("_k", "_d").agg(
-        F.sum("_n").alias("_tn"), F.sum("_sa").alias("_tsa"), F.sum("_na").alias("_tna"),
-        F.sum("_dc").alias("_tdc"))
-    w_tot = Window.partitionBy("_k").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
+    # before the rows themselves (1).
+    real = base.select("row_id", "_k", "_d", "_t", F.lit(1).alias("_kind"), F.lit("row").alias("_tag"),
+                       F.lit(1).alias("_n"), "_a", "_m", "_p")
+    none_a = F.lit(None).cast(base.schema["_a"].dataType)
+    none_p = F.lit(None).cast(base.schema["_p"].dataType)
+
+    def probe(offset: int, tag: str) -> DataFrame:
+        t = F.col("_t") - offset
+        return base.select("row_id", "_k", _day_of(t).alias("_d"), t.alias("_t"), F.lit(0).alias("_kind"),
+                           F.lit(tag).alias("_tag"), F.lit(0).alias("_n"), none_a.alias("_a"),
+                           F.lit(None).cast("string").alias("_m"), none_p.alias("_p"))
+
+    events = real.unionByName(probe(short_us, "short")).unionByName(probe(long_us, "long"))
+    ev = events.join(carry, ["_k", "_d"], "left")
+
+    # Previous and next occurrence of the row's category (rows only).
+    w_cat = Window.partitionBy("_k", "_d", "_kind", "_m").orderBy("_t")
+    mine = F.filter(F.col("_bounds"), lambda b: b["m"] == F.col("_m"))
+    mine = F.try_element_at(mine, F.lit(1))
+    prev = F.coalesce(F.lag("_t").over(w_cat), mine["prev"])
+    nxt = F.coalesce(F.lead("_t").over(w_cat), mine["next"])
+    is_row = (F.col("_kind") == 1) & F.col("_m").isNotNull()
+    ev = ev.withColumns({
+        "_start": F.when(is_row & (prev.isNull() | (F.col("_t") - prev > long_us)), 1).otherwise(0),
+        "_end": F.when(is_row & (nxt.isNull() | (nxt - F.col("_t") > long_us)), 1).otherwise(0),
+    })
+    # Run starts and ends of earlier days for this key.
+    day_flags = ev.groupBy("_k", "_d").agg(F.sum("_start").alias("_ts"), F.sum("_end").alias("_te"))
+    return _finish(ev, day_flags, payload)
+
+
+def _finish(ev: DataFrame, day_flags: DataFrame, payload: Sequence[str]) -> DataFrame:
+    """Running sums per (key, day) plus carries, read at each row and its probes."""
+    before = Window.partitionBy("_k").orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
+    flag_carry = day_flags.select(
         "_k", "_d",
-        F.coalesce(F.sum("_tn").over(w_tot), F.lit(0)).alias("_cn"),
-        F.coalesce(F.sum("_tsa").over(w_tot), F.lit(0)).alias("_csa"),
-        F.coalesce(F.sum("_tna").over(w_tot), F.lit(0)).alias("_cna"),
-        F.coalesce(F.sum("_tdc").over(w_tot), F.lit(0)).alias("_cdc"),
-    )
+        F.coalesce(F.sum("_ts").over(before), F.lit(0)).alias("_cs"),
+        F.coalesce(F.sum("_te").over(before), F.lit(0)).alias("_ce"))
+    ev = ev.join(flag_carry, ["_k", "_d"], "left")
     w_run = Window.partitionBy("_k", "_d").orderBy("_t", "_kind") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    # Interval ends take part in the running sums and are dropped afterwards.
-    prefixed = events.join(carry, ["_k", "_d"], "left").select(
-        "row_id", "_tag",
+    pre = ev.select(
+        "row_id", "_tag", "_p",
         (F.col("_cn") + F.sum("_n").over(w_run)).alias("_pn"),
-        (F.col("_csa") + F.coalesce(F.sum("_sa").over(w_run), F.lit(0))).alias("_psa"),
-        (F.col("_cna") + F.sum("_na").over(w_run)).alias("_pna"),
-        (F.col("_cdc") + F.sum("_dc").over(w_run)).alias("_pdc"),
-    ).filter(F.col("_tag") != "end")
+        (F.col("_csa") + F.coalesce(F.sum("_a").over(w_run), F.lit(0))).alias("_psa"),
+        (F.col("_cna") + F.count("_a").over(w_run)).alias("_pna"),
+        (F.col("_cs") + F.sum("_start").over(w_run)).alias("_ps"),
+        (F.col("_ce") + F.sum("_end").over(w_run)).alias("_pe"),
+    )
 
     def at(tag: str, c: str) -> Column:
         return F.max(F.when(F.col("_tag") == tag, F.col(c)))
 
-    piv = prefixed.groupBy("row_id").agg(
+    piv = pre.groupBy("row_id").agg(
+        at("row", "_p").alias("_p"),
         at("row", "_pn").alias("n_t"), at("short", "_pn").alias("n_s"), at("long", "_pn").alias("n_l"),
         at("row", "_psa").alias("s_t"), at("long", "_psa").alias("s_l"),
         at("row", "_pna").alias("k_t"), at("long", "_pna").alias("k_l"),
-        at("row", "_pdc").alias("d_t"),
+        at("row", "_ps").alias("starts"), at("long", "_pe").alias("ended"),
     )
     return piv.select(
-        "row_id",
+        "row_id", *[F.col(f"_p.{c}").alias(c) for c in payload],
         (F.col("n_t") - F.col("n_s")).cast("long").alias("count_short"),
         (F.col("n_t") - F.col("n_l")).cast("long").alias("count_long"),
         F.when(F.col("k_t") - F.col("k_l") > 0, F.col("s_t") - F.col("s_l")).alias("sum_long"),
-        F.col("d_t").cast("long").alias("distinct_long"),
+        (F.col("starts") - F.col("ended")).cast("long").alias("distinct_long"),
     )
