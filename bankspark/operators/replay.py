@@ -32,6 +32,12 @@ from bankspark.operators.staging import STAGED_COLUMNS
 class ReplayState:
     staged: DataFrame
     dimension: DataFrame
+    kept: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the span's kept frame once its outputs are written."""
+        if self.kept is not None:
+            self.kept.unpersist()
 
 
 def replay_days(changes: DataFrame) -> list[_dt.date]:
@@ -114,8 +120,10 @@ def replay_span(spark: SparkSession, state: ReplayState, changes: DataFrame, sco
         return F.when(F.col("_known").isNotNull(), F.col(f"s.{c}")) \
             .otherwise(F.col(f"_entry_row.{c}")).alias(c)
 
+    # Both outputs of the span read the daily rows, so they are kept for the
+    # span (recomputable from the last checkpoint if an executor is lost).
     daily = j.select("_day", *[F.col("customer_id") if c == "customer_id" else pick(c)
-                               for c in STAGED_COLUMNS])
+                               for c in STAGED_COLUMNS]).persist()
 
     # Final staging: each customer's row on its last candidate day.
     w_last = Window.partitionBy("customer_id").orderBy(F.desc("_day"))
@@ -156,4 +164,4 @@ def replay_span(spark: SparkSession, state: ReplayState, changes: DataFrame, sco
         F.when(is_old_current, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     )
     dim = kept.select(*CUSTOMER_DIM_COLUMNS).unionByName(new_versions.select(*CUSTOMER_DIM_COLUMNS))
-    return ReplayState(new_staged, dim)
+    return ReplayState(new_staged, dim, daily)

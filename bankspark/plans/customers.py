@@ -157,7 +157,7 @@ def customer_dimension_merge(spark: SparkSession, tables_dir: str, as_of=DEFAULT
 
 
 def replay_customer_dimension(spark: SparkSession, tables_dir: str, root: str,
-                              staged_as_of=DEFAULT_AS_OF, days_per_checkpoint: int = 92) -> DataFrame:
+                              staged_as_of=DEFAULT_AS_OF, days_per_checkpoint: int = 183) -> DataFrame:
     """Replay every day of customer changes, resumably.
 
     The days are replayed in spans of ``days_per_checkpoint`` days; after each
@@ -187,6 +187,7 @@ def replay_customer_dimension(spark: SparkSession, tables_dir: str, root: str,
         folder = f"{root}/through={span[-1].isoformat()}"
         staged = write_and_read(nxt.staged.select(*staged_like.columns), f"{folder}/staged")
         dim = write_and_read(nxt.dimension.select(*dims.CUSTOMER_DIM_COLUMNS), f"{folder}/dimension")
+        nxt.release()
         state = rp.ReplayState(staged, dim)
     return state.dimension
 
