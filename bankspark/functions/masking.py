@@ -58,3 +58,14 @@ def mask_phone(col: Column | str, role: str) -> Column:
     if role in PHONE_PARTIAL_ROLES:
         return F.concat(F.lit("XXX-XXX-"), F.right(c, F.lit(4)))
     return F.lit("XXX-XXX-XXXX")
+
+
+# Mask kinds by function, and the columns each published table binds them to.
+MASKS = {"sin": mask_sin, "email": mask_email, "phone": mask_phone}
+STAGED_POLICIES = {"sin": "sin", "email": "email"}
+RAW_POLICIES = {"sin": "sin", "email": "email", "phone": "phone"}
+
+
+def apply_masking(df, policies: dict, role: str):
+    """Bind masks to columns for ``role``: ``policies`` maps a column to a mask kind."""
+    return df.withColumns({col: MASKS[kind](col, role) for col, kind in policies.items()})

@@ -64,23 +64,13 @@ def mask_phone(spark: SparkSession, tables_dir: str, role: str = masking.RESTRIC
     return _masked(spark, tables_dir, "phone", role, masking.mask_phone, "phone_masked")
 
 
-def apply_masking(df: DataFrame, role: str, columns: dict[str, str]) -> DataFrame:
-    """Bind masks to columns: ``columns`` maps a column to 'sin', 'email' or 'phone'."""
-    fns = {"sin": masking.mask_sin, "email": masking.mask_email, "phone": masking.mask_phone}
-    return df.withColumns({c: fns[kind](c, role) for c, kind in columns.items()})
-
-
-STAGED_POLICIES = {"sin": "sin", "email": "email"}
-RAW_POLICIES = {"sin": "sin", "email": "email", "phone": "phone"}
-
-
 def publish_masked_customers(spark: SparkSession, tables_dir: str,
                              role: str = masking.RESTRICTED_ROLE) -> DataFrame:
     """Role-specific copies of the staged and raw customer tables."""
     m = Marts(spark, tables_dir, DEFAULT_AS_OF)
-    write_and_read(apply_masking(m.raw.customer_profiles, role, RAW_POLICIES),
+    write_and_read(masking.apply_masking(m.raw.customer_profiles, masking.RAW_POLICIES, role),
                    m.scratch(f"customer_profiles-{role.lower()}"))
-    staged = write_and_read(apply_masking(m.staged, role, STAGED_POLICIES),
+    staged = write_and_read(masking.apply_masking(m.staged, masking.STAGED_POLICIES, role),
                             m.scratch(f"customer_profiles_stg-{role.lower()}"))
     return staged.select("customer_id", "first_name", "last_name", "email", "phone", "sin",
                          "account_status", "data_quality_flag")

@@ -16,6 +16,41 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankspark.functions.columns import ts_lit
+from bankspark.sources.schemas import BANK_TRANSACTIONS, CUSTOMER_PROFILES
+
+# The thirteen delivered customer fields, in file order (loaded_at is stamped on landing).
+CUSTOMER_FILE_FIELDS = [f.name for f in CUSTOMER_PROFILES.fields if f.name != "loaded_at"]
+# The nine delivered transaction fields, in file order.
+TRANSACTION_FILE_FIELDS = [f.name for f in BANK_TRANSACTIONS.fields if f.name != "loaded_at"]
+
+
+def read_customers_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A customer CSV delivery read by position: thirteen fields after a header
+    line, text except the two dates. A field that is not a date reads as null
+    (use ``land_feed`` to quarantine such rows instead)."""
+    text = T.StructType([T.StructField(f"_c{i}", T.StringType(), True)
+                         for i in range(len(CUSTOMER_FILE_FIELDS))])
+    raw = spark.read.schema(text).option("header", True).option("enforceSchema", True).csv(path)
+    types = {f.name: f.dataType for f in CUSTOMER_PROFILES.fields}
+    return raw.select(*[F.col(f"_c{i}").try_cast(types[name]).alias(name)
+                        for i, name in enumerate(CUSTOMER_FILE_FIELDS)])
+
+
+def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A transaction CSV delivery with its nine declared fields; a malformed
+    row fails the read (bulk loads are all or nothing)."""
+    schema = T.StructType([f for f in BANK_TRANSACTIONS.fields if f.name != "loaded_at"])
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+def land_raw(df: DataFrame, path: str, load_time) -> int:
+    """Append rows to a raw layer, stamping ``loaded_at`` (kept where present);
+    returns the number of rows appended."""
+    stamped = df.withColumn("loaded_at", F.coalesce(F.col("loaded_at"), ts_lit(load_time))) \
+        if "loaded_at" in df.columns else df.withColumn("loaded_at", ts_lit(load_time))
+    obs = Observation("landed")
+    stamped.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+    return int(obs.get["n"])
 
 
 def read_delivery(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
