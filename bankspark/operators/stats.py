@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
+from bankspark.functions.columns import MICROS_PER_HOUR, epoch_micros
 
 # Buckets per natural-log unit of |value| in the percentile search. A bucket
 # spans about 3% of its magnitude, which bounds the distinct values per bucket.
@@ -79,13 +79,13 @@ def exact_percentile(df: DataFrame, group_cols: Sequence[str], value_col: str, p
         *g, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias(out_col))
 
 
-def _day_of(micros: Column) -> Column:
-    return F.floor(micros / MICROS_PER_DAY).cast("long")
+def _bucket_of(micros: Column, width: int) -> Column:
+    return F.floor(micros / width).cast("long")
 
 
 def trailing_activity(rows: DataFrame, key: str, ts: str, amount: str, category: str,
                       short_hours: int = 1, long_hours: int = 24,
-                      payload: Sequence[str] = ()) -> DataFrame:
+                      payload: Sequence[str] = (), bucket_hours: int = 1) -> DataFrame:
     """Per row, the key's activity in trailing time frames ending at the row.
 
     For a row at time t: rows of the same key with time in [t - short, t] and
@@ -104,24 +104,26 @@ def trailing_activity(rows: DataFrame, key: str, ts: str, amount: str, category:
     coverage runs [s, s + long] holds t: the runs started at or before t
     minus the runs whose last occurrence lies before t - long. Run starts and
     ends need each row's previous and next occurrence of its category: within
-    the day from a window, across days from the per-(key, day) table.
+    the bucket from a window, across buckets from the per-(key, bucket) table.
 
-    The whole rows cross two shuffles, by (key, day) and by row_id; the rest
-    moves per-(key, day) summaries.
+    The whole rows cross two shuffles, by (key, bucket) and by row_id; the
+    rest moves per-(key, bucket) summaries. (Below, "day" names the bucket.)
     """
     short_us, long_us = short_hours * MICROS_PER_HOUR, long_hours * MICROS_PER_HOUR
+    width = bucket_hours * MICROS_PER_HOUR
     base = rows.select(
         "row_id", F.col(key).alias("_k"), epoch_micros(F.col(ts)).alias("_t"),
         F.col(amount).alias("_a"), F.col(category).alias("_m"),
         F.struct(*[F.col(c) for c in payload]).alias("_p"),
-    ).withColumn("_d", _day_of(F.col("_t")))
+    ).withColumn("_d", _bucket_of(F.col("_t"), width))
 
-    # Per (key, day): totals of the day and the category bounds of the days
-    # around it. Days that only hold probes (the day before a row's day) get a
-    # zero-total entry, so every event finds its carry row.
+    # Per (key, bucket): totals of the bucket and the category bounds of the
+    # buckets around it. Buckets that only hold probes get a zero-total
+    # entry, so every event finds its carry row.
     totals = base.groupBy("_k", "_d").agg(
         F.count(F.lit(1)).alias("_tn"), F.sum("_a").alias("_tsa"), F.count("_a").alias("_tna"))
-    probe_days = base.select("_k", (F.col("_d") - 1).alias("_d")).distinct()
+    probe_days = base.select("_k", _bucket_of(F.col("_t") - short_us, width).alias("_d")).unionByName(
+        base.select("_k", _bucket_of(F.col("_t") - long_us, width).alias("_d"))).distinct()
     days = totals.unionByName(
         probe_days.select("_k", "_d", F.lit(0).cast("long").alias("_tn"),
                           F.lit(None).cast(totals.schema["_tsa"].dataType).alias("_tsa"),
@@ -155,7 +157,8 @@ def trailing_activity(rows: DataFrame, key: str, ts: str, amount: str, category:
 
     def probe(offset: int, tag: str) -> DataFrame:
         t = F.col("_t") - offset
-        return base.select("row_id", "_k", _day_of(t).alias("_d"), t.alias("_t"), F.lit(0).alias("_kind"),
+        return base.select("row_id", "_k", _bucket_of(t, width).alias("_d"), t.alias("_t"),
+                           F.lit(0).alias("_kind"),
                            F.lit(tag).alias("_tag"), F.lit(0).alias("_n"), none_a.alias("_a"),
                            F.lit(None).cast("string").alias("_m"), none_p.alias("_p"))
 

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -38,11 +39,12 @@ def _rows():
     return rows
 
 
-def test_trailing_activity_matches_range_frames(spark):
+@pytest.mark.parametrize("bucket_hours", [1, 5, 24])
+def test_trailing_activity_matches_range_frames(spark, bucket_hours):
     df = spark.createDataFrame(
         _rows(), "row_id string, k string, t timestamp_ntz, a decimal(15,2), m string"
     ).withColumn("a", F.abs("a"))
-    got = trailing_activity(df, "k", "t", "a", "m")
+    got = trailing_activity(df, "k", "t", "a", "m", bucket_hours=bucket_hours)
     us = df.withColumn("_t", epoch_micros("t"))
     hour = 3600 * 10**6
     w1 = Window.partitionBy("k").orderBy("_t").rangeBetween(-hour, 0)
