@@ -29,25 +29,31 @@ def analysis_transactions(raw: DataFrame) -> DataFrame:
     ``transaction_timestamp`` keeps the raw timestamp; ``transaction_date`` is
     its calendar date.
     """
-    latest = latest_per_key(raw, "transaction_id")
-    return latest.select(
-        "transaction_id", "customer_id", "account_id",
-        F.to_date("transaction_date").alias("transaction_date"),
-        F.col("transaction_date").alias("transaction_timestamp"),
-        "transaction_type", "amount", "merchant_category", "description", "channel", "loaded_at",
-    )
+    return analysis_shape(latest_per_key(raw, "transaction_id"))
 
 
-def transactions_in_window(raw: DataFrame, first_day=None, as_of=None,
-                           since_ts=None) -> DataFrame:
-    """Deduplicated transactions whose surviving row lies in a time window.
+def in_window_latest(raw: DataFrame, cond: Column, key: str = "transaction_id") -> DataFrame:
+    """Raw rows reduced to the latest copy per ``key``, kept when that copy
+    satisfies ``cond`` (a condition on raw columns).
 
-    The window is calendar date >= ``first_day`` (or timestamp >= ``since_ts``)
-    and timestamp <= ``as_of``. Deduplication comes first, as a later copy may
-    move a transaction. Only ids with some raw row in the window can survive, so
-    the raw rows are first semi-joined to those ids: the shuffle carries the
-    window's rows, not the whole history.
+    The answer is exact, as if the whole feed were deduplicated first, but the
+    whole feed is never shuffled: one narrow pass counts, per key, its copies
+    and those inside the window. Keys with every copy inside are deduplicated
+    from the window's own rows; keys with no copy inside drop out; only keys
+    whose copies straddle the window edge (a re-delivery that moved a
+    transaction) read all their copies, and that set is small enough for the
+    planner to broadcast when it is.
     """
+    counts = raw.select(key, cond.alias("_in")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_in").alias("_k"))
+    whole = counts.filter((F.col("_k") == F.col("_n")) & (F.col("_k") > 0)).select(key)
+    straddle = counts.filter((F.col("_k") > 0) & (F.col("_k") < F.col("_n"))).select(key)
+    inside = raw.filter(cond).join(whole, key, "left_semi")
+    moved = raw.join(straddle, key, "left_semi")
+    return latest_per_key(inside.unionByName(moved), key).filter(cond)
+
+
+def _window_condition(first_day=None, as_of=None, since_ts=None) -> Column | None:
     cond: Column | None = None
     if first_day is not None:
         cond = F.col("transaction_date") >= date_lit(as_date(first_day)).cast("timestamp_ntz")
@@ -57,18 +63,24 @@ def transactions_in_window(raw: DataFrame, first_day=None, as_of=None,
     if as_of is not None:
         c = F.col("transaction_date") <= ts_lit(as_of)
         cond = c if cond is None else cond & c
+    return cond
+
+
+def transactions_in_window(raw: DataFrame, first_day=None, as_of=None,
+                           since_ts=None) -> DataFrame:
+    """Deduplicated transactions whose surviving row lies in a time window:
+    calendar date >= ``first_day`` (or timestamp >= ``since_ts``) and
+    timestamp <= ``as_of``, shaped for analysis (see ``in_window_latest``)."""
+    cond = _window_condition(first_day, as_of, since_ts)
     if cond is None:
         return analysis_transactions(raw)
-    ids = raw.filter(cond).select("transaction_id")
-    candidates = raw.join(ids, "transaction_id", "left_semi")
-    out = analysis_transactions(candidates)
-    out_cond: Column | None = None
-    if first_day is not None:
-        out_cond = F.col("transaction_date") >= date_lit(first_day)
-    if since_ts is not None:
-        c = F.col("transaction_timestamp") >= ts_lit(since_ts)
-        out_cond = c if out_cond is None else out_cond & c
-    if as_of is not None:
-        c = F.col("transaction_timestamp") <= ts_lit(as_of)
-        out_cond = c if out_cond is None else out_cond & c
-    return out.filter(out_cond)
+    return analysis_shape(in_window_latest(raw, cond))
+
+
+def analysis_shape(latest: DataFrame) -> DataFrame:
+    return latest.select(
+        "transaction_id", "customer_id", "account_id",
+        F.to_date("transaction_date").alias("transaction_date"),
+        F.col("transaction_date").alias("transaction_timestamp"),
+        "transaction_type", "amount", "merchant_category", "description", "channel", "loaded_at",
+    )

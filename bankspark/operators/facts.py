@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import as_date, date_key, date_lit, hash_key, time_key
-from bankspark.operators.dedupe import analysis_transactions, latest_per_key
+from bankspark.operators.dedupe import (
+    analysis_shape, analysis_transactions, in_window_latest, latest_per_key,
+)
 from bankspark.operators.dimensions import CHANNEL_KEYS
 
 FACT_COLUMNS = [
@@ -39,8 +41,7 @@ HIGH_RISK_SCORE = 70
 
 def transactions_in_range(raw: DataFrame, start=None, end=None) -> DataFrame:
     """Raw transactions reduced to one row per id, with calendar date in
-    [start, end]. Only ids with a raw row in the range can survive, so the
-    raw rows are semi-joined to those ids before the deduplicating shuffle."""
+    [start, end] (either bound may be open); see ``in_window_latest``."""
     if start is None and end is None:
         return analysis_transactions(raw)
     cond = F.lit(True)
@@ -48,14 +49,7 @@ def transactions_in_range(raw: DataFrame, start=None, end=None) -> DataFrame:
         cond &= F.col("transaction_date") >= date_lit(start).cast("timestamp_ntz")
     if end is not None:
         cond &= F.col("transaction_date") < F.date_add(date_lit(end), 1).cast("timestamp_ntz")
-    ids = raw.filter(cond).select("transaction_id")
-    out = analysis_transactions(raw.join(ids, "transaction_id", "left_semi"))
-    out_cond = F.lit(True)
-    if start is not None:
-        out_cond &= F.col("transaction_date") >= date_lit(start)
-    if end is not None:
-        out_cond &= F.col("transaction_date") <= date_lit(end)
-    return out.filter(out_cond)
+    return analysis_shape(in_window_latest(raw, cond))
 
 
 def transaction_facts(txns: DataFrame, customer_dim: DataFrame, account_dim: DataFrame,
