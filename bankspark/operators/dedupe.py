@@ -50,7 +50,19 @@ def in_window_latest(raw: DataFrame, cond: Column, key: str = "transaction_id")
     straddle = counts.filter((F.col("_k") > 0) & (F.col("_k") < F.col("_n"))).select(key)
     inside = raw.filter(cond).join(whole, key, "left_semi")
     moved = raw.join(straddle, key, "left_semi")
-    return latest_per_key(inside.unionByName(moved), key).filter(cond)
+    # The two key sets are disjoint, so each is reduced on its own, right
+    # after the join that already grouped its rows by key.
+    return latest_per_key(inside, key).unionByName(latest_per_key(moved, key).filter(cond))
+
+
+def latest_columns(raw: DataFrame, columns: list[str], key: str = "transaction_id") -> DataFrame:
+    """``key`` and ``columns`` of the latest copy of every key, moving only
+    those columns for keys delivered once: only keys with several copies are
+    compared in full."""
+    counts = raw.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    once = raw.select(key, *columns).join(counts.filter(F.col("_n") == 1).select(key), key, "left_semi")
+    many = raw.join(counts.filter(F.col("_n") > 1).select(key), key, "left_semi")
+    return once.unionByName(latest_per_key(many, key).select(key, *columns))
 
 
 def _window_condition(first_day=None, as_of=None, since_ts=None) -> Column | None:

@@ -19,7 +19,7 @@ from bankspark.functions.rules import (
     RISK, RiskRules, activity_risk_tier, behavior_risk_tier, bureau_risk_band, credit_risk_tier,
     customer_segment, final_risk_category, live_risk_category, tenure_risk_tier, years_between,
 )
-from bankspark.operators.dedupe import transactions_in_window
+from bankspark.operators.dedupe import latest_columns, transactions_in_window
 
 PROFILE_COLUMNS = [
     "customer_id", "first_name", "last_name", "customer_age", "customer_tenure_years",
@@ -158,10 +158,13 @@ def risk_tiers(base: DataFrame, behavior: DataFrame) -> DataFrame:
     )
 
 
-def last_transaction_dates(txns: DataFrame, as_of) -> DataFrame:
-    """Latest calendar date of each customer's transactions at or before as_of."""
-    return txns.filter(F.col("transaction_timestamp") <= ts_lit(as_of)) \
-        .groupBy("customer_id").agg(F.max("transaction_date").alias("last_transaction_date"))
+def last_transaction_dates(raw: DataFrame, as_of) -> DataFrame:
+    """Latest calendar date of each customer's transactions (one per id, its
+    latest copy) at or before as_of, over the whole history. Only the
+    customer and date of each id move, except for ids delivered several times."""
+    latest = latest_columns(raw, ["customer_id", "transaction_date"])
+    return latest.filter(F.col("transaction_date") <= ts_lit(as_of)).groupBy("customer_id") \
+        .agg(F.to_date(F.max("transaction_date")).alias("last_transaction_date"))
 
 
 def customer_risk_profile(base: DataFrame, behavior: DataFrame, last_dates: DataFrame,

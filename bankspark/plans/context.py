@@ -124,8 +124,8 @@ class Marts:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return risk.customer_risk_profile(self.base, self.behavior,
-                                          risk.last_transaction_dates(self.txns, self.as_of), self.as_of)
+        last = risk.last_transaction_dates(self.raw.bank_transactions, self.as_of)
+        return risk.customer_risk_profile(self.base, self.behavior, last, self.as_of)
 
     @cached_property
     def live_risk(self) -> DataFrame:

@@ -62,3 +62,14 @@ def test_windows_match_whole_feed_dedupe(spark, data_root, scale):
     lo, hi = dt.date(2025, 3, 1), dt.date(2025, 3, 31)
     full = analysis_transactions(raw).filter(F.col("transaction_date").between(F.lit(lo), F.lit(hi)))
     assert _same(transactions_in_range(raw, lo, hi), full)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_latest_columns_match_whole_feed_dedupe(spark, data_root, scale):
+    from bankspark.operators.dedupe import latest_columns
+
+    raw = RawTables(spark, os.path.join(data_root, scale)).bank_transactions
+    got = latest_columns(raw, ["customer_id", "transaction_date"])
+    want = analysis_transactions(raw).select("transaction_id", "customer_id",
+                                             F.col("transaction_timestamp").alias("transaction_date"))
+    assert _same(got, want)
