@@ -58,10 +58,16 @@ def transaction_facts(txns: DataFrame, customer_dim: DataFrame, account_dim: Dat
     large flag and fraud scores.
 
     ``txns`` is already deduplicated and cut to the load range. The customer
-    key is that of the *current* version. The two lookups have a fixed, tiny
-    size and are broadcast; the customer and account joins are left to the
-    planner, which broadcasts them when their measured size allows and
-    otherwise shuffles, with adaptive skew splitting for a hot customer.
+    key is that of the *current* version.
+
+    The wide transaction rows (with free-text descriptions) stay where the
+    deduplication left them, grouped by transaction_id: the customer and
+    account keys are resolved on a narrow (id, customer, account) projection
+    and joined back by id, like the anomaly scores. So only narrow rows cross
+    the shuffles by customer and by account, where the planner broadcasts a
+    dimension if its measured size allows and otherwise splits a hot
+    customer's partition adaptively. The two lookups have a fixed, tiny size
+    and are broadcast.
     """
     cust = customer_dim.filter(F.col("is_current")).select("customer_id", "customer_key")
     acct = account_dim.select("account_id", "account_key")
@@ -69,9 +75,11 @@ def transaction_facts(txns: DataFrame, customer_dim: DataFrame, account_dim: Dat
     chan = F.broadcast(channels.select(F.col("channel_name").alias("channel"), "channel_key"))
     anom = anomalies.select("transaction_id", F.col("composite_anomaly_score").alias("_score"),
                             F.col("fraud_risk_level").alias("_level"))
-    j = txns.join(cust, "customer_id", "left").join(acct, "account_id", "left") \
-        .join(merch, "merchant_category", "left").join(chan, "channel", "left") \
-        .join(anom, "transaction_id", "left")
+    keys = txns.select("transaction_id", "customer_id", "account_id") \
+        .join(cust, "customer_id", "left").join(acct, "account_id", "left") \
+        .select("transaction_id", "customer_key", "account_key")
+    j = txns.join(anom, "transaction_id", "left").join(keys, "transaction_id", "left") \
+        .join(merch, "merchant_category", "left").join(chan, "channel", "left")
     a = F.col("amount")
     fraud = F.coalesce(F.col("_score"), F.lit(0))
     return j.select(
