@@ -93,9 +93,9 @@ def operational_dashboard(staged: DataFrame, profile: DataFrame, anomalies: Data
         _kpi(staged, "Data Quality", "Customer Data Quality %", "%",
              round_half_up(valid * 100 / F.count(F.lit(1)), 2), F.count(F.lit(1)), now),
         _kpi(etl, "ETL Performance", "Average ETL Runtime (min)", "minutes",
-             F.round(F.avg("execution_time") / 60000, 2), F.count(F.lit(1)), F.max("start_time")),
+             round_half_up(F.avg("execution_time") / 60000, 2), F.count(F.lit(1)), F.max("start_time")),
         _kpi(sysq, "System Performance", "Average Query Time (sec)", "seconds",
-             F.round(F.avg("execution_time") / 1000, 2), F.count(F.lit(1)), F.max("start_time")),
+             round_half_up(F.avg("execution_time") / 1000, 2), F.count(F.lit(1)), F.max("start_time")),
         _kpi(cost, "Cost Management", "Daily Credits Used", "credits",
              F.round(F.sum("credits_used"), 2), F.count_distinct("warehouse_name"), F.max("start_time")),
         _kpi(profile, "Business Metrics", "High Risk Customers", "count",
@@ -122,7 +122,7 @@ def platform_health_check(staged: DataFrame, loads: DataFrame, query_log: DataFr
     recent = query_log.filter(F.col("start_time").between(ts_lit(end - _dt.timedelta(hours=1)), now)
                               & F.col("warehouse_name").isNotNull()) \
         .agg(F.count(F.lit(1)).alias("queries_last_hour"),
-             F.round(F.avg("execution_time") / 1000, 2).alias("avg_query_time_seconds"))
+             round_half_up(F.avg("execution_time") / 1000, 2).alias("avg_query_time_seconds"))
     one = fold_single_rows(fresh, quality, recent)
     fresh_ok = F.col("last_data_load") >= ts_lit(end - _dt.timedelta(hours=max_age_hours))
     quality_ok = F.col("_valid") * 100 >= F.col("total_customer_records") * min_valid_pct
@@ -254,7 +254,7 @@ def customer_insights(profile: DataFrame, as_of) -> DataFrame:
         ladder([(status == k, v) for k, v in STATUS_LABELS.items()],
                F.concat(F.lit("🔴 "), status)).alias("status_indicator"),
         n.cast("long").alias("total_transactions"),
-        F.round(F.coalesce(F.col("avg_transaction_amount"), F.lit(0.0)), 2).alias("average_transaction"),
+        round_half_up(F.coalesce(F.col("avg_transaction_amount"), F.lit(0.0)), 2).alias("average_transaction"),
         F.coalesce(F.col("recent_transactions"), F.lit(0)).cast("long").alias("recent_transactions"),
         ladder([(F.col("final_risk_category") == k, v) for k, v in RISK_LEVEL_LABELS.items()],
                "❓ Not Assessed").alias("risk_level"),
@@ -263,7 +263,7 @@ def customer_insights(profile: DataFrame, as_of) -> DataFrame:
                "Minimal User").alias("usage_category"),
         ladder([(score >= t, label) for t, label in CREDIT_RATINGS],
                "❌ Very Poor (<600)").alias("credit_rating"),
-        F.when(tenure > 0, F.round(n / tenure, 1)).otherwise(F.lit(0.0)).cast("double")
+        F.when(tenure > 0, round_half_up(n / tenure, 1)).otherwise(F.lit(0.0)).cast("double")
         .alias("transactions_per_year"),
         ladder([(days <= 7, "🟢 This Week"), (days <= 30, "🟡 This Month"),
                 (days <= 90, "🟠 Last 3 Months")], "🔴 Over 3 Months Ago").alias("last_activity"),

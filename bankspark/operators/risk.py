@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import (
-    add_months, as_date, as_timestamp, date_lit, flag_list, ladder, mean_of, ts_lit,
+    add_months, as_date, as_timestamp, date_lit, flag_list, ladder, mean_of, round_half_up, ts_lit,
 )
 from bankspark.functions.rules import (
     RISK, RiskRules, activity_risk_tier, behavior_risk_tier, bureau_risk_band, credit_risk_tier,
@@ -231,7 +231,7 @@ def customer_risk_live(staged: DataFrame, scores: DataFrame, activity: DataFrame
         live_risk_category("risk_score").alias("risk_category"),
         "last_transaction_date",
         large.alias("suspicious_activity_count"),
-        F.when(score > 0, F.round(vol / score * 100, 2)).alias("credit_utilization"),
+        F.when(score > 0, round_half_up(vol / score * 100, 2)).alias("credit_utilization"),
         flag_list([
             (F.col("risk_score") >= 40, "LOW_CREDIT_SCORE"),
             (large > 1, "LARGE_TRANSACTIONS"),

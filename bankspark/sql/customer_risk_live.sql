@@ -40,7 +40,7 @@ SELECT customer_id, points AS risk_score,
        CASE WHEN points >= 70 THEN 'CRITICAL' WHEN points >= 50 THEN 'HIGH' WHEN points >= 30 THEN 'MEDIUM'
             ELSE 'LOW' END AS risk_category,
        last_ts AS last_transaction_date, large::BIGINT AS suspicious_activity_count,
-       CASE WHEN score > 0 THEN round(vol / score * 100, 2) END AS credit_utilization,
+       CASE WHEN score > 0 THEN round((vol / score * 100)::DECIMAL(38, 12), 2)::DOUBLE END AS credit_utilization,
        list_filter([CASE WHEN points >= 40 THEN 'LOW_CREDIT_SCORE' END,
                     CASE WHEN large > 1 THEN 'LARGE_TRANSACTIONS' END,
                     CASE WHEN vol > 1000 THEN 'HIGH_VOLATILITY' END,
