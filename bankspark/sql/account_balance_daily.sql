@@ -212,7 +212,7 @@ SELECT coalesce(a.account_key, -1) AS account_key, strftime(r.transaction_date,
        r.daily_credits::DECIMAL(25, 2) AS daily_credits, r.daily_debits::DECIMAL(25, 2) AS daily_debits,
        r.n::BIGINT AS daily_transaction_count, a.credit_limit,
        CASE WHEN a.credit_limit IS NOT NULL AND a.credit_limit <> 0
-            THEN least(round(greatest(-r.closing, 0) * 100 / a.credit_limit, 2), 999.99) END::DECIMAL(5, 2)
+            THEN least(round((greatest(-r.closing, 0) * 100 / a.credit_limit)::DECIMAL(38, 12), 2), 999.99) END::DECIMAL(5, 2)
            AS credit_utilization_pct
 FROM run r LEFT JOIN acct a USING (account_id)
 LEFT JOIN dim d ON d.customer_id = a.customer_id AND d.is_current
