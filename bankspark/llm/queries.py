@@ -8,16 +8,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankspark.llm.attribution import attribute_tokens
 from bankspark.llm.decontamination import find_leaks
 from bankspark.llm.packing import pack_documents
 from bankspark.llm.quality import fit_quality
 from bankspark.llm.simhash import near_duplicates
 from bankspark.llm.tokens import default_tokenizer
-from bankspark.sources.tables import table_path
+from bankspark.llm.topk import top_k
+from bankspark.llm.url_filter import judge_urls
+from bankspark.llm.warc import read_archives, write_archives
+from bankspark.llm.wrappers import main_text
+from bankspark.sources.tables import table_path, workspace
 
 #: Documents that score below this are rejected.
 QUALITY_THRESHOLD = 0.3
 
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+             ("block", "net/fr/")]
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -53,3 +61,47 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find every benchmark item that a document contains, wholly or nearly."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def _page(record: str) -> F.Column:
+    """The page id at the end of a record id."""
+    return F.substring_index(record, ":", -1).cast("long")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page as a WARC record and report what the archives hold."""
+    folder = workspace(spark, "web-archives")
+    write_archives(_table(spark, tables_dir, "pages"), folder)
+    return read_archives(spark, folder, payloads=False).select(
+        _page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        _page("refers_to").alias("refers_to"), "target_uri", "error")
+
+
+def _whole(x: F.Column) -> F.Column:
+    """256 times a component, rounded down; null where it is not finite."""
+    x = x.cast("double")
+    return F.when(F.abs(x) < float("inf"), F.floor(x * 256).cast("double"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector with all others."""
+    vectors = _table(spark, tables_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", _whole).alias("embedding"))
+    return top_k(vectors, F.col("vec_id") % 50 == 0).withColumn("score", F.col("score").cast("long"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return main_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block the address of every page. Word counts come from the pages themselves."""
+    pages = _table(spark, tables_dir, "pages")
+    return judge_urls(pages, pages, URL_RULES, text_col="html")
+
+
+def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens that each line of every document takes up."""
+    lines = _table(spark, tables_dir, "documents").select("doc_id", F.split("text", "\n").alias("sections"))
+    return attribute_tokens(lines, default_tokenizer())
