@@ -51,8 +51,10 @@ ARTICLE = frozenset(("article", "main"))
 def read_blocks(html: str) -> tuple[tuple[str, ...], list[tuple[str, str, int]]]:
     """The page's tags with ``#`` for texts, and its text blocks (path, text, characters in links).
 
-    A path names the open elements, with ``!`` before those that surround an article.
+    A path names the open elements with their classes, and has ``!`` before those
+    that surround an article.
     """
+    names: list[str] = []
     stack: list[str] = []
     tokens: list[str] = []
     blocks: list[tuple[str, str, int]] = []
@@ -81,20 +83,22 @@ def read_blocks(html: str) -> tuple[tuple[str, ...], list[tuple[str, str, int]]]
         elif name in CONTAINERS or name in TEXTS:
             close_block()
             if m["end"]:
-                depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].lstrip("!") == name), None)
+                depth = next((i for i in range(len(names) - 1, -1, -1) if names[i] == name), None)
                 if depth is not None:
                     tokens += [f"</{e}>" for e in reversed(stack[depth:])]
-                    del stack[depth:]
+                    del names[depth:], stack[depth:]
                 continue
             # A new block ends an open text element, and whatever is visible ends the head.
-            while stack and (stack[-1].lstrip("!") in TEXTS and not (name in CONTAINERS and stack[-1] in ("li", "dd", "td", "th"))
-                             or stack[-1] == "!head"):
+            while names and (names[-1] == "head" or names[-1] in TEXTS and not (
+                    name in CONTAINERS and names[-1] in ("li", "dd", "td", "th"))):
+                names.pop()
                 tokens.append(f"</{stack.pop()}>")
-            hints = " ".join("".join(h) for h in _HINTS.findall(m["rest"])) if m["rest"] else ""
-            around = name in AROUND or name == "header" and not ARTICLE & set(stack) or (
-                name not in ("html", "body", *ARTICLE) and not AROUND_WORDS.isdisjoint(re.findall("[a-z]+", hints.lower())))
+            hints = re.findall("[a-z]+", " ".join("".join(h) for h in _HINTS.findall(m["rest"])).lower()) if m["rest"] else []
+            around = name in AROUND or name == "header" and ARTICLE.isdisjoint(names) or (
+                name not in ("html", "body", *ARTICLE) and not AROUND_WORDS.isdisjoint(hints))
             if name != "hr":
-                stack.append("!" * around + name)
+                names.append(name)
+                stack.append("!" * around + ".".join((name, *hints)))
                 tokens.append(f"<{stack[-1]}>")
     parts.append(html[at:])
     close_block()
@@ -187,7 +191,7 @@ class Wrapper:
     def content(self) -> list[str]:
         """Paths of the slots that hold the main text."""
         free = [p for p in self.slots if "!" not in p]
-        if marked := [p for p in free if not ARTICLE.isdisjoint(p.split("/"))]:
+        if marked := [p for p in free if not ARTICLE.isdisjoint(e.partition(".")[0] for e in p.split("/"))]:
             return marked
         return [p for p in free if 2 * self.slots[p][2] <= self.slots[p][1]
                 and (self.pages < 3 or self.slots[p][0] is None)]
