@@ -36,23 +36,25 @@ def in_window_latest(raw: DataFrame, cond: Column, key: str = "transaction_id")
     """Raw rows reduced to the latest copy per ``key``, kept when that copy
     satisfies ``cond`` (a condition on raw columns).
 
-    The answer is exact, as if the whole feed were deduplicated first, but the
-    whole feed is never shuffled: one narrow pass counts, per key, its copies
-    and those inside the window. Keys with every copy inside are deduplicated
-    from the window's own rows; keys with no copy inside drop out; only keys
-    whose copies straddle the window edge (a re-delivery that moved a
-    transaction) read all their copies, and that set is small enough for the
-    planner to broadcast when it is.
+    The answer is exact, as if the whole feed were deduplicated first, but only
+    the window is read in full. A copy outside it can win only if it was loaded
+    no earlier than the copy inside, so of the other rows just the key and load
+    time are read, and only those loaded since the window's first row; on a feed
+    in arrival order the scan skips most of history. Whole rows outside the
+    window are compared only where load times tie.
     """
-    counts = raw.select(key, cond.alias("_in")).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if("_in").alias("_k"))
-    whole = counts.filter((F.col("_k") == F.col("_n")) & (F.col("_k") > 0)).select(key)
-    straddle = counts.filter((F.col("_k") > 0) & (F.col("_k") < F.col("_n"))).select(key)
-    inside = raw.filter(cond).join(whole, key, "left_semi")
-    moved = raw.join(straddle, key, "left_semi")
-    # The two key sets are disjoint, so each is reduced on its own, right
-    # after the join that already grouped its rows by key.
-    return latest_per_key(inside, key).unionByName(latest_per_key(moved, key).filter(cond))
+    inside = raw.filter(cond)
+    since = inside.agg(F.min("loaded_at")).first()[0]
+    if since is None:
+        return inside
+    best = latest_per_key(inside, key)
+    outside = raw.filter(~F.coalesce(cond, F.lit(False)) & (F.col("loaded_at") >= ts_lit(since)))
+    rivals = outside.select(key, "loaded_at").groupBy(key).agg(F.max("loaded_at").alias("_rival"))
+    judged = best.join(rivals, key, "left")
+    clear = judged.filter(F.col("_rival").isNull() | (F.col("_rival") < F.col("loaded_at")))
+    tied = judged.filter(F.col("_rival") == F.col("loaded_at")).select(*raw.columns)
+    copies = outside.join(tied.select(key), key, "left_semi")
+    return clear.select(*raw.columns).unionByName(latest_per_key(tied.unionByName(copies), key).filter(cond))
 
 
 def latest_columns(raw: DataFrame, columns: list[str], key: str = "transaction_id") -> DataFrame:
