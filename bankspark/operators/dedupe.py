@@ -81,11 +81,14 @@ def _window_condition(first_day=None, as_of=None, since_ts=None) -> Column | Non
 
 
 def transactions_in_window(raw: DataFrame, first_day=None, as_of=None,
-                           since_ts=None) -> DataFrame:
+                           since_ts=None, only: Column | None = None) -> DataFrame:
     """Deduplicated transactions whose surviving row lies in a time window:
     calendar date >= ``first_day`` (or timestamp >= ``since_ts``) and
-    timestamp <= ``as_of``, shaped for analysis (see ``in_window_latest``)."""
+    timestamp <= ``as_of``, shaped for analysis (see ``in_window_latest``).
+    ``only`` is one more condition that the surviving row must meet."""
     cond = _window_condition(first_day, as_of, since_ts)
+    if only is not None:
+        cond = only if cond is None else cond & only
     if cond is None:
         return analysis_transactions(raw)
     return analysis_shape(in_window_latest(raw, cond))

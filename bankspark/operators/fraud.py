@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import (
@@ -30,11 +30,11 @@ ANOMALY_COLUMNS = [
 ]
 
 
-def fraud_window(raw: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
+def fraud_window(raw: DataFrame, as_of, rules: FraudRules = FRAUD, only: Column | None = None) -> DataFrame:
     """Deduplicated transactions of the longest look-back the fraud operators use."""
     days = max(rules.baseline_days, rules.velocity_days)
     return transactions_in_window(raw, first_day=as_date(as_of) - _dt.timedelta(days=days),
-                                  as_of=as_of)
+                                  as_of=as_of, only=only)
 
 
 def _window(txns: DataFrame, as_of, days: int) -> DataFrame:
@@ -51,7 +51,11 @@ def customer_baselines(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> Dat
     hour, ties to the lowest. Everything is a map-side-combinable aggregate
     except the percentile, which uses the bucketed exact search.
     """
-    w = _window(txns, as_of, rules.baseline_days).withColumn("_hour", F.hour("transaction_timestamp"))
+    return _baseline_statistics(_window(txns, as_of, rules.baseline_days), rules)
+
+
+def _baseline_statistics(rows: DataFrame, rules: FraudRules) -> DataFrame:
+    w = rows.withColumn("_hour", F.hour("transaction_timestamp"))
     a = F.col("amount")
     base = w.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("baseline_transaction_count"),
@@ -77,7 +81,11 @@ def customer_baselines(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> Dat
 def velocity_features(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
     """Each transaction of the last ``velocity_days`` days with its customer's
     trailing 1-hour and 24-hour activity, counted over window rows only."""
-    w = _window(txns, as_of, rules.velocity_days).withColumn("transaction_amount", F.abs("amount"))
+    return _trailing_features(_window(txns, as_of, rules.velocity_days))
+
+
+def _trailing_features(rows: DataFrame) -> DataFrame:
+    w = rows.withColumn("transaction_amount", F.abs("amount"))
     carried = ["customer_id", "transaction_timestamp", "amount", "merchant_category", "channel",
                "description", "transaction_amount"]
     act = trailing_activity(w.withColumn("row_id", F.col("transaction_id")), "customer_id",
@@ -178,11 +186,13 @@ def fraud_alerts(anomalies: DataFrame, as_of, rules: FraudRules = FRAUD) -> Data
     is the MD5 of the transaction id, so a transaction always gets the same id."""
     end = as_timestamp(as_of)
     start = end - _dt.timedelta(hours=rules.alert_window_hours)
+    return _alerts(anomalies.filter(F.col("transaction_timestamp").between(ts_lit(start), ts_lit(end))),
+                   ts_lit(as_of), rules)
+
+
+def _alerts(anomalies: DataFrame, created_at: Column, rules: FraudRules) -> DataFrame:
     c = F.col("composite_anomaly_score")
-    return anomalies.filter(
-        F.col("fraud_risk_level").isin("HIGH_RISK", "MEDIUM_RISK")
-        & F.col("transaction_timestamp").between(ts_lit(start), ts_lit(end))
-    ).select(
+    return anomalies.filter(F.col("fraud_risk_level").isin("HIGH_RISK", "MEDIUM_RISK")).select(
         F.md5(F.col("transaction_id")).alias("alert_id"),
         "customer_id", "transaction_id",
         F.lit("FRAUD_SUSPICION").alias("alert_type"),
@@ -195,10 +205,33 @@ def fraud_alerts(anomalies: DataFrame, as_of, rules: FraudRules = FRAUD) -> Data
             F.col("transaction_timestamp").alias("transaction_time"),
             F.col("description").alias("merchant"),
         ).alias("alert_details"),
-        ts_lit(as_of).alias("created_at"),
+        created_at.alias("created_at"),
     )
 
 
+def alerts_on_arrival(txns: DataFrame, arrived: DataFrame, rules: FraudRules = FRAUD) -> DataFrame:
+    """An alert for each medium or high anomaly among newly arrived transactions.
+
+    ``txns`` holds the customers' transactions, ``arrived`` the new
+    ``transaction_id`` values. Each transaction is judged by what its customer
+    did in the ``baseline_days`` before its own day and in the 24 hours before
+    it, so the alerts do not depend on how arrivals were cut into batches. An
+    alert is dated by the arrival of its transaction.
+    """
+    new = txns.join(arrived, "transaction_id", "left_semi")
+    days = new.select("customer_id", F.col("transaction_date").alias("_day")).distinct()
+    # One baseline for each customer and day: the pair stands in for the customer.
+    judged = F.concat_ws("@", "customer_id", F.date_format("_day", "yyyyMMdd"))
+    before = F.date_diff("_day", "transaction_date").between(1, rules.baseline_days)
+    past = txns.join(days, "customer_id").filter(before).withColumn("customer_id", judged)
+    recent = _trailing_features(txns).join(arrived, "transaction_id", "left_semi") \
+        .withColumn("_day", F.to_date("transaction_timestamp")).withColumn("customer_id", judged).drop("_day")
+    anomalies = score_anomalies(recent, _baseline_statistics(past, rules), _dt.datetime(1970, 1, 1), rules,
+                                ordered=False).drop("customer_id")
+    dated = anomalies.join(new.select("transaction_id", "customer_id", "loaded_at"), "transaction_id")
+    return _alerts(dated, F.col("loaded_at"), rules)
+
+
 # Analyst labels of the dashboard, in the order the reasons are tested.
 RISK_LABELS = {"HIGH_RISK": "🔴 High Risk", "MEDIUM_RISK": "🟡 Medium Risk",
                "LOW_RISK": "🟠 Low Risk"}
