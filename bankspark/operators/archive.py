@@ -49,13 +49,19 @@ def archive_rows(txns: DataFrame, staged: DataFrame, profile: DataFrame, existin
                  as_of) -> DataFrame:
     """Archive rows for deduplicated transactions not yet archived: customer
     city, country, composite risk score (0 if none), processing date, year and
-    month. ``txns`` is already cut to the archived date range."""
+    month. ``txns`` is already cut to the archived date range.
+
+    City and score are found for (transaction, customer) pairs and joined back by
+    transaction, so that a customer with many transactions does not gather their
+    memos in one task."""
     t = txns
     if existing is not None:
         t = t.join(existing.select("transaction_id"), "transaction_id", "left_anti")
     city = staged.select("customer_id", F.col("city").alias("location_city"))
     risk = profile.select("customer_id", F.col("composite_risk_score").alias("_risk"))
-    j = t.join(city, "customer_id", "left").join(risk, "customer_id", "left")
+    customers = city.join(risk, "customer_id", "full")
+    found = t.select("transaction_id", "customer_id").join(customers, "customer_id").drop("customer_id")
+    j = t.join(found, "transaction_id", "left")
     ts = F.col("transaction_timestamp")
     return j.select(
         "transaction_id", "customer_id", "account_id", ts.alias("transaction_date"), "amount",

@@ -26,21 +26,21 @@ from bankspark.operators.staging import STAGED_COLUMNS
 HOLIDAYS = {"01-01": "New Year's Day", "07-01": "Canada Day",
             "12-25": "Christmas Day", "12-26": "Boxing Day"}
 
-# Merchant categories in key order: (category, group, type, description, typical range).
+# Merchant categories in key order: (category, group, type, description, usual size).
 MERCHANT_CATEGORIES = [
-    ("Grocery", "Retail", "Essential", "Food and household supplies", "$20 - $300"),
-    ("Gas", "Automotive", "Essential", "Fuel and vehicle services", "$30 - $150"),
-    ("Restaurant", "Food Service", "Discretionary", "Dining and takeout", "$15 - $200"),
-    ("Retail", "Shopping", "Discretionary", "General merchandise", "$20 - $500"),
-    ("Healthcare", "Medical", "Essential", "Medical and pharmacy", "$20 - $1,000"),
-    ("Entertainment", "Leisure", "Discretionary", "Events, media and leisure", "$10 - $300"),
-    ("ATM", "Banking", "Service", "Cash withdrawals and deposits", "$20 - $1,000"),
-    ("Online", "E-commerce", "Mixed", "Online purchases", "$10 - $1,000"),
-    ("Transfer", "Banking", "Service", "Account transfers", "$50 - $10,000"),
-    ("Payment", "Financial", "Service", "Bill and loan payments", "$50 - $5,000"),
-    ("Cash Advance", "Financial", "Credit", "Credit card cash advances", "$100 - $2,000"),
-    ("Gaming", "Entertainment", "High Risk", "Gambling and gaming", "$10 - $5,000"),
-    ("Crypto", "Financial", "High Risk", "Cryptocurrency purchases", "$50 - $10,000"),
+    ("Grocery", "Retail", "Essential", "What a household eats and uses up", "small, weekly"),
+    ("Gas", "Automotive", "Essential", "Filling up a car", "small, weekly"),
+    ("Restaurant", "Food Service", "Discretionary", "Meals that someone else cooked", "small, several a week"),
+    ("Retail", "Shopping", "Discretionary", "Goods bought in a shop", "small to medium, monthly"),
+    ("Healthcare", "Medical", "Essential", "Care, treatment and medicine", "medium, rare"),
+    ("Entertainment", "Leisure", "Discretionary", "Tickets, games and subscriptions", "small, monthly"),
+    ("ATM", "Banking", "Service", "Notes taken from or put into a machine", "medium, round amounts"),
+    ("Online", "E-commerce", "Mixed", "Goods ordered on the web", "small to medium, weekly"),
+    ("Transfer", "Banking", "Service", "Money moved between accounts", "medium to very large"),
+    ("Payment", "Financial", "Service", "What is owed for bills and loans", "medium to large, monthly"),
+    ("Cash Advance", "Financial", "Credit", "Cash borrowed on a card", "medium, a sign of strain"),
+    ("Gaming", "Entertainment", "High Risk", "Stakes in games of chance", "any size, in bursts"),
+    ("Crypto", "Financial", "High Risk", "Coins bought on an exchange", "medium to very large, in bursts"),
 ]
 HIGH_RISK_CATEGORIES = ("Cash Advance", "Gaming", "Crypto")
 

@@ -73,8 +73,9 @@ def check_fact_orphans(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Facts whose customer key is neither -1 nor any version's key; a null key
     is an orphan."""
     keys = dim.select("customer_key").filter(F.col("customer_key").isNotNull()).distinct()
-    f = facts.select("customer_key").filter(F.col("customer_key").isNull() | (F.col("customer_key") != -1))
-    return f.join(keys, "customer_key", "left_anti").agg(F.count(F.lit(1)).alias("orphan_count"))
+    f = facts.filter(F.col("customer_key").isNull() | (F.col("customer_key") != -1)) \
+        .groupBy("customer_key").agg(F.count(F.lit(1)).alias("_n"))
+    return f.join(keys, "customer_key", "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_count"))
 
 
 def check_fact_amounts(facts: DataFrame) -> DataFrame:

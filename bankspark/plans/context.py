@@ -40,9 +40,14 @@ def read_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 class Marts:
-    """The feeds of ``tables_dir`` and the marts built from them at ``as_of``."""
+    """The feeds of ``tables_dir`` and the marts built from them at ``as_of``.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF):
+    ``marts_dir`` may name a folder with marts of earlier loads, which are then
+    read instead of being built again.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, marts_dir: str | None = None):
+        self.marts_dir = marts_dir.rstrip("/") if marts_dir else None
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_timestamp(as_of)

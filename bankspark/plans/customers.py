@@ -90,8 +90,9 @@ def land_transaction_file(spark: SparkSession, tables_dir: str, load_time=DEFAUL
 def _land(spark, tables_dir, name, schema, load_time, fmt) -> DataFrame:
     m = Marts(spark, tables_dir)
     root = m.scratch(f"raw-{name}")
-    rows, _report = landing.land_feed(spark, table_path(tables_dir, name), fmt, schema, load_time,
+    rows, report = landing.land_feed(spark, table_path(tables_dir, name), fmt, schema, load_time,
                                       f"{root}/{name}", f"{root}/{name}_quarantine")
+    landing.store_report(spark, report, name, load_time, f"{root}/load_report")
     return rows
 
 
@@ -182,8 +183,13 @@ def replay_customer_dimension(spark: SparkSession, tables_dir: str, root: str,
     return state.dimension
 
 
-def customer_dimension_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dimension history rebuilt by replaying all customer changes."""
-    m = Marts(spark, tables_dir)
-    dim = replay_customer_dimension(spark, tables_dir, m.scratch("dim_customer_replay"))
+def customer_dimension_replay(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                              days_per_checkpoint: int = 183) -> DataFrame:
+    """The dimension history rebuilt by replaying all customer changes.
+
+    A replay that stopped goes on after its last checkpoint when it is given the
+    same ``folder``; ``days_per_checkpoint=1`` checkpoints after every day.
+    """
+    folder = folder or Marts(spark, tables_dir).scratch("dim_customer_replay")
+    dim = replay_customer_dimension(spark, tables_dir, folder, days_per_checkpoint=days_per_checkpoint)
     return dim.select(*DIM_REPLAY_COLUMNS)

@@ -38,24 +38,28 @@ def check_version_overlaps(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     return quality.check_version_overlaps(Marts(spark, tables_dir, as_of).customer_dim)
 
 
-def check_fact_orphans(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    m = Marts(spark, tables_dir, as_of)
+def check_fact_orphans(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                       marts_dir: str | None = None) -> DataFrame:
+    m = Marts(spark, tables_dir, as_of, marts_dir)
     return quality.check_fact_orphans(stored_facts(m), m.customer_dim)
 
 
-def check_fact_amounts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return quality.check_fact_amounts(stored_facts(Marts(spark, tables_dir, as_of)))
+def check_fact_amounts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                       marts_dir: str | None = None) -> DataFrame:
+    return quality.check_fact_amounts(stored_facts(Marts(spark, tables_dir, as_of, marts_dir)))
 
 
-def validate_marts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    m = Marts(spark, tables_dir, as_of)
+def validate_marts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                   marts_dir: str | None = None) -> DataFrame:
+    m = Marts(spark, tables_dir, as_of, marts_dir)
     return quality.validate_marts(_stored_dim(m), stored_facts(m))
 
 
 def reconcile_transaction_counts(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
-                                 as_of=DEFAULT_AS_OF) -> DataFrame:
-    m = Marts(spark, tables_dir, as_of)
-    return quality.reconcile_transaction_counts(m.raw.bank_transactions, stored_facts(m), day)
+                                 as_of=DEFAULT_AS_OF,
+                                 marts_dir: str | None = None) -> DataFrame:
+    m = Marts(spark, tables_dir, as_of, marts_dir)
+    return quality.reconcile_transaction_counts(m.raw.bank_transactions, stored_facts(m, day, day), day)
 
 
 def table_write_time(spark: SparkSession, path: str) -> DataFrame:
@@ -98,16 +102,22 @@ def marts_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
 
 # ---------------------------------------------------------------- reports
 
+def _archived(m: Marts) -> DataFrame:
+    """The archive's rows without their customer columns, which trends do not use."""
+    return fct.transactions_in_range(m.raw.bank_transactions, None, None) \
+        .withColumn("transaction_date", F.col("transaction_timestamp")) \
+        .withColumn("archive_year", F.year("transaction_timestamp")) \
+        .withColumn("archive_month", F.month("transaction_timestamp"))
+
+
 def transaction_trends(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     m = Marts(spark, tables_dir, as_of)
-    archive, _n = archive_range(m, None)
-    return reports.transaction_trends(archive, as_of)
+    return reports.transaction_trends(_archived(m), as_of)
 
 
 def transaction_trends_approx(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     m = Marts(spark, tables_dir, as_of)
-    archive, _n = archive_range(m, None)
-    return reports.transaction_trends_approx(archive, as_of)
+    return reports.transaction_trends_approx(_archived(m), as_of)
 
 
 def performance_metrics(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -128,19 +138,23 @@ def platform_health_check(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
 
 
 def monthly_volume_by_region_channel(spark: SparkSession, tables_dir: str,
-                                     as_of=DEFAULT_AS_OF) -> DataFrame:
-    m = Marts(spark, tables_dir, as_of)
+                                     as_of=DEFAULT_AS_OF,
+                                     marts_dir: str | None = None) -> DataFrame:
+    m = Marts(spark, tables_dir, as_of, marts_dir)
     return reports.monthly_volume_by_region_channel(stored_facts(m), m.customer_dim, m.channels)
 
 
-def fiscal_business_day_volume(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    m = Marts(spark, tables_dir, as_of)
+def fiscal_business_day_volume(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                               marts_dir: str | None = None) -> DataFrame:
+    m = Marts(spark, tables_dir, as_of, marts_dir)
     return reports.fiscal_business_day_volume(stored_facts(m), m.calendar)
 
 
-def high_risk_category_spend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    m = Marts(spark, tables_dir, as_of)
-    return reports.high_risk_category_spend(stored_facts(m), m.merchants, m.as_of)
+def high_risk_category_spend(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                             marts_dir: str | None = None) -> DataFrame:
+    m = Marts(spark, tables_dir, as_of, marts_dir)
+    facts = stored_facts(m, as_date(as_of) - _dt.timedelta(days=90))
+    return reports.high_risk_category_spend(facts, m.merchants, m.as_of)
 
 
 def warehouse_credit_usage(spark: SparkSession, tables_dir: str, monthly_budget: float = 100.0) -> DataFrame:
@@ -238,7 +252,7 @@ def run_daily_load(m: Marts, root: str, day) -> list[tuple]:
             n, problem = fn()
             status, err = ("FAILED", problem) if problem else ("SUCCESS", None)
         except Exception as exc:  # a failed step is reported, not raised
-            n, status, err = 0, "FAILED", f"{type(exc).__name__}: {exc}"[:2000]
+            n, status, err = 0, "FAILED", f"{type(exc).__name__}: {exc}"
         log.append((name, status, int(round(time.monotonic() - t0)), int(n), err))
 
     def lookups():

@@ -10,7 +10,7 @@ from bankspark.operators import archive as arc
 from bankspark.operators import facts as fct
 from bankspark.operators import fraud, risk
 from bankspark.plans.context import DEFAULT_AS_OF, DEFAULT_DAY, Marts, read_table
-from bankspark.sources.tables import is_complete
+from bankspark.sources.tables import is_complete, list_dirs
 
 LOADED_FACT_COLUMNS = [
     "transaction_key", "customer_key", "transaction_id", "customer_id", "transaction_date",
@@ -63,16 +63,31 @@ def load_transaction_facts(spark: SparkSession, tables_dir: str, start=None, end
     return appended.select(*LOADED_FACT_COLUMNS)
 
 
-def stored_facts(m: Marts) -> DataFrame:
-    """Facts over all dates, loaded once into a fresh fact table."""
-    appended, _n = append_facts(None, m.facts, m.scratch("fact_transactions"))
+def stored_facts(m: Marts, start=None, end=None) -> DataFrame:
+    """Facts of a date range, by default of all dates.
+
+    They come from the fact table in ``m.marts_dir`` if one is stored there.
+    Otherwise just the range is built and written once, into that folder or a
+    fresh one; a partial range is never left where a full table is expected.
+    """
+    whole = start is None and end is None
+    path = f"{m.marts_dir}/fact_transactions" if m.marts_dir else None
+    if path and list_dirs(m.spark, path):
+        facts = read_fact_table(m.spark, path, m.facts)
+        if start is not None:
+            facts = facts.filter(F.col("transaction_date") >= date_lit(as_date(start)))
+        if end is not None:
+            facts = facts.filter(F.col("transaction_date") <= date_lit(as_date(end)))
+        return facts
+    appended, _n = append_facts(None, m.facts_for(start, end),
+                                path if path and whole else m.scratch("fact_transactions"))
     return appended
 
 
 def customer_daily_summary(spark: SparkSession, tables_dir: str, start=None, end=None,
-                           as_of=DEFAULT_AS_OF) -> DataFrame:
-    m = Marts(spark, tables_dir, as_of)
-    return fct.customer_daily_summary(stored_facts(m), start, end)
+                           as_of=DEFAULT_AS_OF, marts_dir: str | None = None) -> DataFrame:
+    m = Marts(spark, tables_dir, as_of, marts_dir)
+    return fct.customer_daily_summary(stored_facts(m, start, end), start, end)
 
 
 def restate_day(facts: DataFrame, summary_root: str, day) -> DataFrame:
@@ -113,8 +128,9 @@ def restate_daily_summary(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
     return restate_day(facts, root, day).select(*RESTATED_COLUMNS)
 
 
-def account_balance_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    m = Marts(spark, tables_dir, as_of)
+def account_balance_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                          marts_dir: str | None = None) -> DataFrame:
+    m = Marts(spark, tables_dir, as_of, marts_dir)
     return fct.account_balance_daily(stored_facts(m), m.account_dim, m.customer_dim)
 
 

@@ -53,18 +53,26 @@ def land_raw(df: DataFrame, path: str, load_time) -> int:
     return int(obs.get["n"])
 
 
-def read_delivery(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
-    """The delivered file with every declared column present; CSV values stay
-    text so that conversion errors can be caught per row."""
-    if fmt == "csv":
-        text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-        return spark.read.schema(text).option("header", True).option("mode", "PERMISSIVE") \
-            .option("multiLine", True).option("escape", '"').csv(path)
+def read_delivery(spark: SparkSession, path: str, fmt: str, schema: T.StructType,
+                  multi_line: bool = False) -> DataFrame:
+    """The delivered file with every declared column present; CSV and JSON values
+    stay text so that conversion errors can be caught per row.
+
+    ``_broken`` holds a row that has not the declared number of fields or cannot
+    be parsed. ``multi_line`` is for feeds whose values hold line breaks; such
+    files cannot be split over tasks.
+    """
+    names = [f.name for f in schema.fields]
+    if fmt in ("csv", "json"):
+        text = T.StructType([T.StructField(n, T.StringType(), True) for n in (*names, "_broken")])
+        reader = spark.read.schema(text).option("mode", "PERMISSIVE").option("multiLine", multi_line) \
+            .option("columnNameOfCorruptRecord", "_broken")
+        return reader.option("header", True).option("escape", '"').csv(path) if fmt == "csv" else reader.json(path)
     df = spark.read.format(fmt).load(path)
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    for name in missing:
-        df = df.withColumn(name, F.lit(None).cast("string"))
-    return df.select(*[f.name for f in schema.fields])
+    for name in names:
+        if name not in df.columns:
+            df = df.withColumn(name, F.lit(None).cast("string"))
+    return df.select(*names, F.lit(None).cast("string").alias("_broken"))
 
 
 def _converted(raw: Column, target: T.DataType) -> tuple[Column, Column]:
@@ -73,15 +81,18 @@ def _converted(raw: Column, target: T.DataType) -> tuple[Column, Column]:
         wide = raw.try_cast(T.DecimalType(38, 10))
         fits = (wide == F.round(wide, target.scale)) & \
             (F.abs(wide) < F.lit(10 ** (target.precision - target.scale)))
-        bad = raw.isNotNull() & (wide.isNull() | ~fits)
+        # Digits past the tenth place are lost above, so plain numbers are also judged by their text.
+        text = raw.cast("string")
+        longer = text.rlike(rf"^[^eE]*\.\d{{{target.scale}}}\d*[1-9][^eE]*$")
+        bad = raw.isNotNull() & (wide.isNull() | ~fits | longer)
         return wide.cast(target), bad
     typed = raw.try_cast(target)
     return typed, raw.isNotNull() & typed.isNull()
 
 
 def validate(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Typed columns plus ``_reason``: null for a good row, else the first
-    column that failed."""
+    """Typed columns plus ``_reason``: null for a good row, else a broken row or
+    the first column that failed."""
     typed, reasons = [], []
     for f in schema.fields:
         value, bad = _converted(F.col(f.name), f.dataType)
@@ -90,7 +101,8 @@ def validate(df: DataFrame, schema: T.StructType) -> DataFrame:
     reason = None
     for bad, text in reversed(reasons):
         reason = F.when(bad, F.lit(text)) if reason is None else F.when(bad, F.lit(text)).otherwise(reason)
-    raw_text = F.to_json(F.struct(*[F.col(f.name).cast("string") for f in schema.fields]))
+    reason = F.when(F.col("_broken").isNotNull(), F.lit("record: not the declared fields")).otherwise(reason)
+    raw_text = F.coalesce("_broken", F.to_json(F.struct(*[F.col(f.name).cast("string") for f in schema.fields])))
     return df.select(*typed, reason.alias("_reason"), raw_text.alias("_raw"))
 
 
@@ -100,6 +112,14 @@ class LandingReport:
     rows_quarantined: int
 
 
+def store_report(spark: SparkSession, report: LandingReport, feed: str, load_time, path: str) -> None:
+    """Append what a load did to the table of load reports."""
+    spark.range(1).select(F.lit(feed).alias("feed"), ts_lit(load_time).alias("load_time"),
+                          F.lit(report.rows_loaded).cast("long").alias("rows_loaded"),
+                          F.lit(report.rows_quarantined).cast("long").alias("rows_quarantined")) \
+        .write.mode("append").parquet(path)
+
+
 def land_feed(spark: SparkSession, path: str, fmt: str, schema: T.StructType, load_time,
               raw_layer: str, quarantine: str) -> tuple[DataFrame, LandingReport]:
     """Append the well-typed rows of a delivery to ``raw_layer`` and the rest,

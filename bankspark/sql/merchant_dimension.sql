@@ -1,17 +1,17 @@
 -- The fixed merchant category lookup.
 SELECT merchant_key::BIGINT AS merchant_key, merchant_category, category_group, category_type, is_high_risk,
        category_description, typical_transaction_range
-FROM (VALUES (1, 'Grocery', 'Retail', 'Essential', false, 'Food and household supplies', '$20 - $300'),
-       (2, 'Gas', 'Automotive', 'Essential', false, 'Fuel and vehicle services', '$30 - $150'),
-       (3, 'Restaurant', 'Food Service', 'Discretionary', false, 'Dining and takeout', '$15 - $200'),
-       (4, 'Retail', 'Shopping', 'Discretionary', false, 'General merchandise', '$20 - $500'),
-       (5, 'Healthcare', 'Medical', 'Essential', false, 'Medical and pharmacy', '$20 - $1,000'),
-       (6, 'Entertainment', 'Leisure', 'Discretionary', false, 'Events, media and leisure', '$10 - $300'),
-       (7, 'ATM', 'Banking', 'Service', false, 'Cash withdrawals and deposits', '$20 - $1,000'),
-       (8, 'Online', 'E-commerce', 'Mixed', false, 'Online purchases', '$10 - $1,000'),
-       (9, 'Transfer', 'Banking', 'Service', false, 'Account transfers', '$50 - $10,000'),
-       (10, 'Payment', 'Financial', 'Service', false, 'Bill and loan payments', '$50 - $5,000'),
-       (11, 'Cash Advance', 'Financial', 'Credit', true, 'Credit card cash advances', '$100 - $2,000'),
-       (12, 'Gaming', 'Entertainment', 'High Risk', true, 'Gambling and gaming', '$10 - $5,000'),
-       (13, 'Crypto', 'Financial', 'High Risk', true, 'Cryptocurrency purchases', '$50 - $10,000')) v(merchant_key, merchant_category, category_group, category_type, is_high_risk,
+FROM (VALUES (1, 'Grocery', 'Retail', 'Essential', false, 'What a household eats and uses up', 'small, weekly'),
+       (2, 'Gas', 'Automotive', 'Essential', false, 'Filling up a car', 'small, weekly'),
+       (3, 'Restaurant', 'Food Service', 'Discretionary', false, 'Meals that someone else cooked', 'small, several a week'),
+       (4, 'Retail', 'Shopping', 'Discretionary', false, 'Goods bought in a shop', 'small to medium, monthly'),
+       (5, 'Healthcare', 'Medical', 'Essential', false, 'Care, treatment and medicine', 'medium, rare'),
+       (6, 'Entertainment', 'Leisure', 'Discretionary', false, 'Tickets, games and subscriptions', 'small, monthly'),
+       (7, 'ATM', 'Banking', 'Service', false, 'Notes taken from or put into a machine', 'medium, round amounts'),
+       (8, 'Online', 'E-commerce', 'Mixed', false, 'Goods ordered on the web', 'small to medium, weekly'),
+       (9, 'Transfer', 'Banking', 'Service', false, 'Money moved between accounts', 'medium to very large'),
+       (10, 'Payment', 'Financial', 'Service', false, 'What is owed for bills and loans', 'medium to large, monthly'),
+       (11, 'Cash Advance', 'Financial', 'Credit', true, 'Cash borrowed on a card', 'medium, a sign of strain'),
+       (12, 'Gaming', 'Entertainment', 'High Risk', true, 'Stakes in games of chance', 'any size, in bursts'),
+       (13, 'Crypto', 'Financial', 'High Risk', true, 'Coins bought on an exchange', 'medium to very large, in bursts')) v(merchant_key, merchant_category, category_group, category_type, is_high_risk,
                        category_description, typical_transaction_range)

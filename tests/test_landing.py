@@ -63,3 +63,29 @@ def test_bulk_transaction_csv_fails_fast(spark, tmp_path):
                  "amount,merchant_category,description,channel\nTXN_1,C,A,yesterday,Debit,1.00,Gas,x,ATM\n")
     with pytest.raises(Exception):
         landing.read_transactions_csv(spark, csv).collect()
+
+
+def test_rows_with_the_wrong_number_of_fields_and_long_amounts_are_quarantined(spark, tmp_path):
+    # Made-up delivery with deliberately broken rows.
+    head = ",".join(f.name for f in schemas.BANK_TRANSACTIONS.fields)
+    row = "TXN_{},C,A,2025-12-01 10:00:00,Debit,{},Gas,x,ATM,2025-12-01 10:05:00"
+    csv = _write(tmp_path / "t.csv", "\n".join([
+        head, row.format(1, "1.00"), row.format(2, "1.00000000000001"), row.format(3, "1.00") + ",extra",
+        "TXN_4,C,A", row.format(5, "2.5000")]) + "\n")
+    rows, report = landing.land_feed(spark, csv, "csv", schemas.BANK_TRANSACTIONS, LOAD,
+                                     str(tmp_path / "raw"), str(tmp_path / "quarantine"))
+    assert sorted(r["transaction_id"] for r in rows.collect()) == ["TXN_1", "TXN_5"]
+    assert (report.rows_loaded, report.rows_quarantined) == (2, 3)
+    reasons = [r["reason"].split(":")[0] for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()]
+    assert sorted(reasons) == ["amount", "record", "record"]
+
+
+def test_json_is_read_with_the_declared_fields(spark, tmp_path):
+    # Made-up delivery with a deliberately broken line.
+    lines = ['{"transaction_id": "0012", "amount": 3.5, "transaction_date": "2025-12-01 10:00:00", "unknown": 1}',
+             '{"transaction_id": "2", "amount": "much"}', "{broken"]
+    path = _write(tmp_path / "t.json", "\n".join(lines) + "\n")
+    rows, report = landing.land_feed(spark, path, "json", schemas.BANK_TRANSACTIONS, LOAD,
+                                     str(tmp_path / "raw"), str(tmp_path / "quarantine"))
+    assert [(r["transaction_id"], r["amount"]) for r in rows.collect()] == [("0012", Decimal("3.50"))]
+    assert report.rows_quarantined == 2
