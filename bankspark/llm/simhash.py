@@ -127,6 +127,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = known.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     groups = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = linked.join(groups, "component").select("fingerprint", "component_id")
-    names = known.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    # Written first, so that the join below can split a fingerprint that many documents share.
+    names = materialise(known.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "simhash-names")
     return prints.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
