@@ -76,16 +76,31 @@ def flag_list(flags: Iterable[tuple[Column, str]]) -> Column:
     return F.array_compact(F.array(*items))
 
 
-def hash_key(*cols: Column | str) -> Column:
-    """Stable 60-bit surrogate key from natural key parts.
+#: Hashed keys start here, above every key that an id's own digits give.
+HASHED_KEYS_FROM = 1 << 62
+#: Room for the day number of a version, up to the year 2243.
+DAYS_PER_KEY = 100_000
 
-    The first 15 hex digits of the MD5 of the parts, read as a long, so the key
-    is non-negative (never the unknown key -1) and the same on every run.
+
+def surrogate_key(id_col: Column | str, prefix: str, digits: int, day: str | None = None) -> Column:
+    """Unique, stable key of an id such as ``TXN_`` and 12 digits, or of an id and a date.
+
+    Ids of that form are keyed by their own digits (and the day's number), so two
+    of them never share a key. Any other id gets a 60-bit hash in a range of its own.
     """
-    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("\u0000"))
-             for c in cols]
-    digest = F.md5(F.concat_ws("\u0001", *parts))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
+    natural = F.col(id_col) if isinstance(id_col, str) else id_col
+    number = F.substring(natural, len(prefix) + 1, digits).cast("long")
+    parts = [F.coalesce(natural, F.lit("\u0000"))]
+    if day is not None:
+        number = number * DAYS_PER_KEY + F.unix_date(day)
+        parts.append(F.col(day).cast("string"))
+    hashed = F.conv(F.substring(F.md5(F.concat_ws("\u0001", *parts)), 1, 15), 16, 10).cast("long")
+    return F.when(natural.rlike(rf"\A{prefix}[0-9]{{{digits}}}\z"), number).otherwise(hashed + HASHED_KEYS_FROM)
+
+
+def customer_version_key() -> Column:
+    """Key of a customer's version, from ``customer_id`` and ``effective_date``."""
+    return surrogate_key("customer_id", "CUST_", 9, "effective_date")
 
 
 def date_key(col: Column | str) -> Column:

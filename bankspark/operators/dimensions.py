@@ -1,8 +1,8 @@
 """Dimensions of the star schema.
 
 Lookup keys are 1..n in listed order and never change; other surrogate keys
-hash the natural key (``hash_key``), so they are stable across reruns and need
-no global row numbering.
+come from the natural key (``surrogate_key``), so they are stable across reruns
+and need no global row numbering.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bankspark.functions.columns import OPEN_END_DATE, as_date, date_key, date_lit, hash_key, ladder
+from bankspark.functions.columns import (
+    OPEN_END_DATE, as_date, customer_version_key, date_key, date_lit, ladder, surrogate_key,
+)
 from bankspark.functions.masking import RESTRICTED_ROLE, mask_email, mask_phone
 from bankspark.functions.rules import (
     age_group, customer_segment, region, score_risk_tier, tenure_category, years_between,
@@ -251,7 +253,7 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, as_of) -> MergeResult:
             .when(same_day, F.array(replaced))
             .otherwise(F.array(expired, new_version)))
     merged = j.select(F.inline(rows)).select(
-        hash_key("customer_id", "effective_date").alias("customer_key"),
+        customer_version_key().alias("customer_key"),
         *[c for c in CUSTOMER_DIM_COLUMNS if c != "customer_key"], "merge_action")
     return MergeResult(merged.unionByName(hist))
 
@@ -274,7 +276,7 @@ def account_dimension(raw_txns: DataFrame, accounts: DataFrame) -> DataFrame:
              "product_subcategory", "is_primary_account", "credit_limit", "interest_rate"]
     acc = F.coalesce(F.col("m.account_id"), F.col("f.account_id"))
     return j.select(
-        hash_key(acc).alias("account_key"),
+        surrogate_key(acc, "ACC_", 10).alias("account_key"),
         acc.alias("account_id"),
         F.when(listed, F.col("m.customer_id")).otherwise(F.col("f._f.customer_id")).alias("customer_id"),
         *[F.col(f"m.{a}").alias(a) for a in attrs[:2]],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import as_date, date_key, date_lit, hash_key, time_key
+from bankspark.functions.columns import as_date, date_key, date_lit, surrogate_key, time_key
 from bankspark.operators.dedupe import (
     analysis_shape, analysis_transactions, in_window_latest, latest_per_key,
 )
@@ -83,7 +83,7 @@ def transaction_facts(txns: DataFrame, customer_dim: DataFrame, account_dim: Dat
     a = F.col("amount")
     fraud = F.coalesce(F.col("_score"), F.lit(0))
     return j.select(
-        hash_key("transaction_id").alias("transaction_key"),
+        surrogate_key("transaction_id", "TXN_", 12).alias("transaction_key"),
         F.coalesce(F.col("customer_key"), F.lit(-1)).cast("long").alias("customer_key"),
         F.coalesce(F.col("account_key"), F.lit(-1)).cast("long").alias("account_key"),
         date_key("transaction_date").alias("date_key"),

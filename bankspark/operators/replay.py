@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import OPEN_END_DATE, date_lit, hash_key
+from bankspark.functions.columns import OPEN_END_DATE, customer_version_key, date_lit
 from bankspark.operators.dimensions import (
     CUSTOMER_DIM_COLUMNS, SNAPSHOT_COLUMNS, snapshot_from_staged, tracked_signature,
 )
@@ -148,7 +148,7 @@ def replay_span(spark: SparkSession, state: ReplayState, changes: DataFrame, sco
         F.lead("_day").over(w_seq).alias("_next"),
     )
     new_versions = versions.select(
-        hash_key("customer_id", "effective_date").alias("customer_key"),
+        customer_version_key().alias("customer_key"),
         *SNAPSHOT_COLUMNS, "effective_date",
         F.coalesce(F.col("_next"), date_lit(OPEN_END_DATE)).alias("expiration_date"),
         F.col("_next").isNull().alias("is_current"),

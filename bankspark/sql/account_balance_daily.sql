@@ -1,200 +1,5 @@
 -- Daily balances of every account from the whole fact history.
-WITH staged AS (
-    WITH latest AS (
-        SELECT * FROM customer_profiles
-        QUALIFY row_number() OVER (
-            PARTITION BY customer_id
-            ORDER BY loaded_at DESC NULLS LAST, first_name DESC NULLS LAST, last_name DESC NULLS LAST,
-                     email DESC NULLS LAST, phone DESC NULLS LAST, date_of_birth DESC NULLS LAST,
-                     address DESC NULLS LAST, city DESC NULLS LAST, province DESC NULLS LAST,
-                     postal_code DESC NULLS LAST, sin DESC NULLS LAST, customer_since DESC NULLS LAST,
-                     account_status DESC NULLS LAST) = 1
-    )
-    SELECT customer_id, upper(trim(first_name, ' ')) AS first_name, upper(trim(last_name, ' ')) AS last_name,
-           lower(trim(email, ' ')) AS email, phone, date_of_birth, address, city, province, postal_code, sin,
-           customer_since, account_status, TIMESTAMP '2025-12-31 23:59:59' AS processed_at,
-           CASE WHEN email IS NOT NULL AND NOT (email LIKE '%@%.%') THEN 'INVALID_EMAIL'
-                WHEN date_of_birth > DATE '2025-12-31' THEN 'INVALID_DOB'
-                WHEN customer_since > DATE '2025-12-31' THEN 'INVALID_START_DATE'
-                ELSE 'VALID' END AS data_quality_flag
-    FROM latest
-), score AS (
-    SELECT customer_id, credit_score, risk_category FROM credit_scores
-    WHERE bureau_name = 'Equifax' AND score_type = 'Current'
-    QUALIFY row_number() OVER (
-        PARTITION BY customer_id
-        ORDER BY score_date DESC NULLS LAST, credit_score DESC NULLS LAST, risk_category DESC NULLS LAST) = 1
-), snapshot AS (
-    SELECT s.customer_id, s.first_name, s.last_name, s.first_name || ' ' || s.last_name AS full_name,
-           CASE WHEN email IS NULL THEN NULL
-                   WHEN strpos(email, '@') > 0 AND length(email) - strpos(reverse(email), '@') >= 2
-                        AND NOT regexp_matches(email, '[\n\r]')
-                   THEN left(email, 2) || '****' || substr(email, length(email) - strpos(reverse(email), '@') + 1)
-                   ELSE '****' END AS email_masked,
-           'XXX-XXX-XXXX' AS phone_masked, s.date_of_birth,
-           CASE WHEN 2025 - year(s.date_of_birth) < 25 THEN '18-24' WHEN 2025 - year(s.date_of_birth) < 35 THEN '25-34'
-                WHEN 2025 - year(s.date_of_birth) < 45 THEN '35-44' WHEN 2025 - year(s.date_of_birth) < 55 THEN '45-54'
-                WHEN 2025 - year(s.date_of_birth) < 65 THEN '55-64' ELSE '65+' END AS age_group,
-           (2025 - year(s.date_of_birth))::INTEGER AS customer_age, s.address, s.city, s.province, s.postal_code,
-           CASE WHEN s.province IN ('ON', 'QC') THEN 'Central' WHEN s.province IN ('BC', 'AB', 'SK', 'MB') THEN 'Western'
-                WHEN s.province IN ('NB', 'NS', 'PE', 'NL') THEN 'Atlantic' ELSE 'Northern' END AS region,
-           s.customer_since, (2025 - year(s.customer_since))::INTEGER AS customer_tenure_years,
-           CASE WHEN 2025 - year(s.customer_since) >= 10 THEN 'Long-term (10+ years)'
-                WHEN 2025 - year(s.customer_since) >= 5 THEN 'Established (5-9 years)'
-                WHEN 2025 - year(s.customer_since) >= 2 THEN 'Developing (2-4 years)' ELSE 'New (0-1 years)' END
-               AS tenure_category,
-           CASE WHEN 2025 - year(s.date_of_birth) >= 65 THEN 'Senior Banking'
-                WHEN 2025 - year(s.date_of_birth) >= 45 THEN 'Established Banking'
-                WHEN 2025 - year(s.date_of_birth) >= 30 THEN 'Prime Banking' ELSE 'Young Professional' END
-               AS customer_segment,
-           s.account_status, c.credit_score, c.risk_category,
-           CASE WHEN c.credit_score >= 750 THEN 1 WHEN c.credit_score >= 650 THEN 2 WHEN c.credit_score >= 550 THEN 3
-                ELSE 4 END AS risk_tier
-    FROM staged s LEFT JOIN score c USING (customer_id)
-    WHERE s.data_quality_flag = 'VALID'
-), dim AS (
-    SELECT ('0x' || substr(md5(coalesce(CAST(customer_id AS VARCHAR), chr(0)) || chr(1) || coalesce(CAST(DATE '2025-12-31' AS VARCHAR), chr(0))), 1, 15))::BIGINT AS customer_key, *,
-           DATE '2025-12-31' AS effective_date, DATE '2099-12-31' AS expiration_date, true AS is_current
-    FROM snapshot
-), acct AS (
-    SELECT ('0x' || substr(md5(coalesce(CAST(coalesce(m.account_id, f.account_id) AS VARCHAR), chr(0))), 1, 15))::BIGINT AS account_key,
-           coalesce(m.account_id, f.account_id) AS account_id,
-           CASE WHEN m.account_id IS NOT NULL THEN m.customer_id ELSE f.first_customer END AS customer_id,
-           m.account_type, m.account_status,
-           CASE WHEN m.account_id IS NOT NULL THEN m.account_opened_date ELSE CAST(f.first_date AS DATE) END
-               AS account_opened_date,
-           m.account_closed_date, m.product_category, m.product_subcategory, m.is_primary_account,
-           m.credit_limit, m.interest_rate
-    FROM accounts m
-    FULL OUTER JOIN (
-        SELECT account_id, min(transaction_date) AS first_date,
-               arg_min(customer_id, (transaction_date, customer_id)) AS first_customer
-        FROM bank_transactions WHERE account_id IS NOT NULL GROUP BY account_id
-    ) f ON m.account_id = f.account_id
-), baselines AS (
-    WITH t AS (
-        SELECT * FROM bank_transactions
-        QUALIFY row_number() OVER (
-            PARTITION BY transaction_id
-            ORDER BY loaded_at DESC NULLS LAST, customer_id DESC NULLS LAST, account_id DESC NULLS LAST,
-                     transaction_date DESC NULLS LAST, transaction_type DESC NULLS LAST, amount DESC NULLS LAST,
-                     merchant_category DESC NULLS LAST, description DESC NULLS LAST, channel DESC NULLS LAST) = 1
-    ), w AS (
-        SELECT *, hour(transaction_date) AS h FROM t
-        WHERE transaction_date >= TIMESTAMP '2025-10-02 00:00:00'
-          AND transaction_date <= TIMESTAMP '2025-12-31 23:59:59'
-    ), modal AS (
-        SELECT customer_id, h AS typical_hour FROM (SELECT customer_id, h, count(*) AS n FROM w GROUP BY 1, 2)
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, h ASC) = 1
-    )
-    SELECT w.customer_id, avg(amount::DOUBLE) AS avg_amount, stddev_samp(amount::DOUBLE) AS stddev_amount,
-           quantile_cont(amount::DOUBLE, 0.95) AS pct_95_amount, count(*)::BIGINT AS baseline_transaction_count,
-           avg(amount::DOUBLE) FILTER (WHERE amount > 0) AS avg_credit_amount,
-           avg(-amount::DOUBLE) FILTER (WHERE amount < 0) AS avg_debit_amount,
-           any_value(m.typical_hour)::INTEGER AS typical_hour,
-           count(DISTINCT merchant_category)::BIGINT AS typical_merchant_diversity,
-           count(DISTINCT channel)::BIGINT AS typical_channel_diversity
-    FROM w JOIN modal m USING (customer_id)
-    GROUP BY w.customer_id
-    HAVING count(*) >= 5
-), velocity AS (
-    WITH t AS (
-        SELECT * FROM bank_transactions
-        QUALIFY row_number() OVER (
-            PARTITION BY transaction_id
-            ORDER BY loaded_at DESC NULLS LAST, customer_id DESC NULLS LAST, account_id DESC NULLS LAST,
-                     transaction_date DESC NULLS LAST, transaction_type DESC NULLS LAST, amount DESC NULLS LAST,
-                     merchant_category DESC NULLS LAST, description DESC NULLS LAST, channel DESC NULLS LAST) = 1
-    ), w AS (
-        SELECT * FROM t
-        WHERE transaction_date >= TIMESTAMP '2025-12-24 00:00:00'
-          AND transaction_date <= TIMESTAMP '2025-12-31 23:59:59'
-    )
-    SELECT transaction_id, customer_id, transaction_date AS transaction_timestamp, amount, merchant_category,
-           channel, description, abs(amount) AS transaction_amount,
-           hour(transaction_date)::INTEGER AS transaction_hour, dayofweek(transaction_date)::INTEGER AS day_of_week,
-           count(*) OVER (PARTITION BY customer_id ORDER BY transaction_date
-                          RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND CURRENT ROW)::BIGINT AS transactions_last_hour,
-           count(*) OVER w24::BIGINT AS transactions_last_24h,
-           (sum(abs(amount)) OVER w24)::DECIMAL(25, 2) AS amount_last_24h,
-           count(DISTINCT merchant_category) OVER w24::BIGINT AS unique_merchants_24h
-    FROM w
-    WINDOW w24 AS (PARTITION BY customer_id ORDER BY transaction_date
-                   RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND CURRENT ROW)
-), scored AS (
-    SELECT v.*,
-           CASE WHEN b.stddev_amount > 0 THEN abs(v.amount::DOUBLE - b.avg_amount) / b.stddev_amount
-                WHEN v.amount IS NOT NULL THEN 0.0 END AS z,
-           CASE WHEN abs(v.amount::DOUBLE) > 2 * b.pct_95_amount THEN 1 ELSE 0 END AS large_transaction_flag,
-           CASE WHEN v.transaction_hour BETWEEN 2 AND 5 THEN 3
-                WHEN abs(v.transaction_hour - b.typical_hour) > 6 THEN 2 ELSE 0 END AS time_anomaly_score,
-           CASE WHEN v.transactions_last_hour >= 5 THEN 3 WHEN v.transactions_last_hour >= 3 THEN 2
-                WHEN v.transactions_last_24h >= 20 THEN 2 WHEN v.transactions_last_24h >= 15 THEN 1
-                ELSE 0 END AS velocity_anomaly_score,
-           CASE WHEN v.day_of_week IN (0, 6) AND abs(v.amount::DOUBLE) > 2 * b.avg_amount THEN 1 ELSE 0 END
-               AS weekend_anomaly_flag
-    FROM velocity v JOIN baselines b USING (customer_id)
-), composite AS (
-    SELECT *, (CASE WHEN z > 3 THEN 3 WHEN z > 2 THEN 2 WHEN z > 1.5 THEN 1 ELSE 0 END
-               + time_anomaly_score + velocity_anomaly_score + large_transaction_flag + weekend_anomaly_flag)
-              ::INTEGER AS composite_anomaly_score
-    FROM scored
-), anomalies AS (
-    SELECT transaction_id, customer_id, CAST(transaction_timestamp AS DATE) AS transaction_date, transaction_timestamp,
-           amount, merchant_category, channel, description, transaction_hour, round(z, 2) AS amount_z_score,
-           time_anomaly_score::INTEGER AS time_anomaly_score, velocity_anomaly_score::INTEGER AS velocity_anomaly_score,
-           large_transaction_flag::INTEGER AS large_transaction_flag, weekend_anomaly_flag::INTEGER AS weekend_anomaly_flag,
-           composite_anomaly_score,
-           CASE WHEN composite_anomaly_score >= 5 THEN 'HIGH_RISK' WHEN composite_anomaly_score >= 3 THEN 'MEDIUM_RISK'
-                ELSE 'LOW_RISK' END AS fraud_risk_level,
-           list_filter([CASE WHEN z > 3 THEN 'AMOUNT_OUTLIER' END,
-                        CASE WHEN time_anomaly_score >= 2 THEN 'TIME_ANOMALY' END,
-                        CASE WHEN velocity_anomaly_score >= 2 THEN 'VELOCITY_ALERT' END,
-                        CASE WHEN large_transaction_flag = 1 THEN 'LARGE_TRANSACTION' END,
-                        CASE WHEN weekend_anomaly_flag = 1 THEN 'WEEKEND_ANOMALY' END], lambda x: x IS NOT NULL)
-               AS alert_flags,
-           transactions_last_hour, transactions_last_24h, amount_last_24h,
-           TIMESTAMP '2025-12-31 23:59:59' AS analyzed_at
-    FROM composite
-    WHERE composite_anomaly_score > 0
-), txn AS (
-    SELECT * FROM bank_transactions
-    QUALIFY row_number() OVER (
-        PARTITION BY transaction_id
-        ORDER BY loaded_at DESC NULLS LAST, customer_id DESC NULLS LAST, account_id DESC NULLS LAST,
-                 transaction_date DESC NULLS LAST, transaction_type DESC NULLS LAST, amount DESC NULLS LAST,
-                 merchant_category DESC NULLS LAST, description DESC NULLS LAST, channel DESC NULLS LAST) = 1
-), merchants AS (
-    SELECT * FROM (VALUES (1, 'Grocery', false), (2, 'Gas', false), (3, 'Restaurant', false), (4, 'Retail', false),
-        (5, 'Healthcare', false), (6, 'Entertainment', false), (7, 'ATM', false), (8, 'Online', false),
-        (9, 'Transfer', false), (10, 'Payment', false), (11, 'Cash Advance', true), (12, 'Gaming', true),
-        (13, 'Crypto', true)) v(merchant_key, merchant_category, is_high_risk)
-), channels AS (
-    SELECT * FROM (VALUES (1, 'ATM'), (2, 'Online'), (3, 'Mobile'), (4, 'Branch'), (5, 'Phone'),
-        (6, 'Call Center')) v(channel_key, channel_name)
-), facts AS (
-    SELECT ('0x' || substr(md5(coalesce(CAST(t.transaction_id AS VARCHAR), chr(0))), 1, 15))::BIGINT AS transaction_key,
-           coalesce(d.customer_key, -1) AS customer_key, coalesce(a.account_key, -1) AS account_key,
-           strftime(t.transaction_date, '%Y%m%d')::INTEGER AS date_key,
-           (hour(t.transaction_date) * 4 + minute(t.transaction_date) // 15)::INTEGER AS time_key,
-           coalesce(mk.merchant_key, -1)::BIGINT AS merchant_key, coalesce(ck.channel_key, -1)::BIGINT AS channel_key,
-           t.transaction_id, t.customer_id, t.account_id, CAST(t.transaction_date AS DATE) AS transaction_date,
-           t.transaction_date AS transaction_timestamp, t.transaction_type, t.amount AS transaction_amount,
-           0::DECIMAL(10, 2) AS transaction_fee, 1 AS transaction_count, abs(t.amount) AS abs_transaction_amount,
-           CASE WHEN t.amount > 0 THEN t.amount ELSE 0 END::DECIMAL(15, 2) AS credit_amount,
-           CASE WHEN t.amount < 0 THEN -t.amount ELSE 0 END::DECIMAL(15, 2) AS debit_amount,
-           coalesce(t.amount > 0, false) AS is_credit, coalesce(t.amount < 0, false) AS is_debit,
-           coalesce(abs(t.amount) > 10000, false) AS is_large_transaction, false AS is_international,
-           least(100, 10 * coalesce(n.composite_anomaly_score, 0))::INTEGER AS risk_score,
-           coalesce(n.composite_anomaly_score, 0)::DECIMAL(5, 2) AS fraud_score,
-           coalesce(n.fraud_risk_level IN ('HIGH_RISK', 'MEDIUM_RISK'), false) AS is_flagged_transaction,
-           t.description, t.description AS merchant_name, 'Calgary' AS location_city, 'Canada' AS location_country
-    FROM txn t
-    LEFT JOIN dim d ON d.customer_id = t.customer_id AND d.is_current
-    LEFT JOIN acct a ON a.account_id = t.account_id
-    LEFT JOIN merchants mk ON mk.merchant_category = t.merchant_category
-    LEFT JOIN channels ck ON ck.channel_name = t.channel
-    LEFT JOIN anomalies n ON n.transaction_id = t.transaction_id
+{marts}
 ), daily AS (
     SELECT account_id, transaction_date, sum(credit_amount) AS daily_credits, sum(debit_amount) AS daily_debits,
            count(*) AS n

@@ -1,5 +1,7 @@
 -- One row per account: the master's attributes, else owner and opening date of the first transaction.
-SELECT ('0x' || substr(md5(coalesce(CAST(coalesce(m.account_id, f.account_id) AS VARCHAR), chr(0))), 1, 15))::BIGINT AS account_key,
+SELECT CASE WHEN regexp_full_match(coalesce(m.account_id, f.account_id), 'ACC_[0-9]{10}')
+                THEN TRY_CAST(substr(coalesce(m.account_id, f.account_id), 5) AS BIGINT)
+                ELSE 4611686018427387904 + ('0x' || substr(md5(coalesce(m.account_id, f.account_id)), 1, 15))::BIGINT END AS account_key,
            coalesce(m.account_id, f.account_id) AS account_id,
            CASE WHEN m.account_id IS NOT NULL THEN m.customer_id ELSE f.first_customer END AS customer_id,
            m.account_type, m.account_status,

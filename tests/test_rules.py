@@ -5,7 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bankspark.functions import masking, rules
-from bankspark.functions.columns import add_months, flag_list, hash_key
+from bankspark.functions.columns import (
+    HASHED_KEYS_FROM, add_months, customer_version_key, flag_list, surrogate_key,
+)
 
 
 def _values(spark, values, fn, dtype="int"):
@@ -72,13 +74,21 @@ def test_flag_list_has_no_gaps(spark):
     assert [r[0] for r in got] == [["A"], ["B"]]
 
 
-def test_hash_key_is_stable_and_non_negative(spark):
-    df = spark.createDataFrame([("CUST_1", dt.date(2025, 1, 1)), ("CUST_1", dt.date(2025, 1, 2))],
-                               "c string, d date")
-    keys = [r[0] for r in df.select(hash_key("c", "d")).collect()]
-    assert len(set(keys)) == 2 and all(k >= 0 for k in keys)
-    again = [r[0] for r in df.select(hash_key("c", "d")).collect()]
-    assert keys == again
+def test_keys_of_usual_ids_are_their_digits(spark):
+    ids = ["TXN_000000000000", "TXN_000000000012", "TXN_999999999999", "TXN_12", "txn_000000000012",
+           "TXN_000000000012\n", "TXN_0000000000123", "12", "", None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string")
+    keys = [r[0] for r in df.select(surrogate_key("id", "TXN_", 12)).collect()]
+    assert keys[:3] == [0, 12, 999_999_999_999]
+    assert len(set(keys)) == len(ids) and min(keys[3:]) >= HASHED_KEYS_FROM
+
+
+def test_keys_of_versions_differ_by_customer_and_day(spark):
+    days = [dt.date(1970, 1, 1), dt.date(2025, 1, 1), dt.date(2025, 1, 2), dt.date(2099, 12, 31)]
+    rows = [(c, d) for c in ("CUST_000000001", "CUST_000000002", "CUST_999999999", "other") for d in days]
+    df = spark.createDataFrame(rows, "customer_id string, effective_date date")
+    keys = [r[0] for r in df.select(customer_version_key()).collect()]
+    assert len(set(keys)) == len(rows) and min(keys) >= 0
 
 
 def test_add_months_clamps():
