@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import as_date, date_key, date_lit, surrogate_key, time_key
@@ -205,3 +205,42 @@ def late_arrivals(raw: DataFrame, load_day) -> DataFrame:
     day = date_lit(as_date(load_day))
     return first_load.filter(F.to_date("_first") == day).join(latest, "transaction_id") \
         .filter(F.col("transaction_date") < day).select("transaction_id", "transaction_date")
+
+
+def account_statements(facts: DataFrame, as_of) -> DataFrame:
+    """One statement per account and month, from its first fact's month to that of ``as_of``.
+
+    Facts shrink to one row per account and active day. Such a day's balance lasts
+    until the next one; cut at the turns of months, these spans give every month's
+    balances, quiet months included, without a row per day.
+    """
+    end = F.date_add(date_lit(as_date(as_of)), 1)
+    daily = facts.where(F.col("account_id").isNotNull() & (F.col("transaction_date") < end)) \
+        .groupBy("account_id", F.col("transaction_date").alias("day")).agg(
+            F.sum("credit_amount").alias("credits"), F.sum("debit_amount").alias("debits"),
+            F.count(F.lit(1)).alias("n"))
+    by_day = Window.partitionBy("account_id").orderBy("day")
+    net = F.col("credits") - F.col("debits")
+    balances = daily.select("*", F.coalesce(F.lead("day").over(by_day), end).alias("next_day"),
+                            F.sum(net).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                            .cast("decimal(25,2)").alias("balance"))
+    month = F.col("statement_month")
+    spans = balances.select("*", F.explode(F.sequence(
+        F.trunc("day", "month"), F.date_sub("next_day", 1), F.expr("interval 1 month"))).alias("statement_month"))
+    active = month == F.trunc("day", "month")
+    lasts = F.date_diff(F.least("next_day", F.add_months(month, 1)), F.greatest("day", month))
+    spans = spans.withColumn("active", active).withColumn("lasts", lasts)
+
+    def total(column: str) -> Column:
+        return F.sum(F.when(F.col("active"), F.col(column)).otherwise(0))
+
+    before = F.col("balance") - F.when(F.col("active"), net).otherwise(0)
+    month_days = F.date_diff(F.least(end, F.add_months(month, 1)), month)
+    return spans.groupBy("account_id", "statement_month").agg(
+        F.min_by(before, "day").cast("decimal(25,2)").alias("opening_balance"),
+        total("credits").cast("decimal(25,2)").alias("total_credits"),
+        total("debits").cast("decimal(25,2)").alias("total_debits"),
+        total("n").alias("transaction_count"),
+        F.max_by("balance", "day").alias("closing_balance"),
+        (F.sum(F.col("balance") * F.col("lasts")).cast("double") / month_days).alias("average_daily_balance"),
+        F.sum(F.when(F.col("balance") < 0, F.col("lasts")).otherwise(0)).cast("int").alias("overdrawn_days"))

@@ -288,3 +288,43 @@ def summary_report(staged: DataFrame, clustered: DataFrame, profile: DataFrame,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("metric", F.col("value").cast("long").alias("value"))
+
+
+#: A customer id that is not part of a longer word.
+CUSTOMER_MENTION = r"(?<![A-Za-z0-9_])CUST_[0-9]{9}(?![A-Za-z0-9_])"
+
+
+def customer_access_audit(query_log: DataFrame) -> DataFrame:
+    """Who looked up which customer, how often and when: one row per customer id
+    named in a query's text and user. A query counts once per customer it names."""
+    named = query_log.where(F.col("query_text").contains("CUST_")).select(
+        "user_name", "start_time", F.explode(F.array_distinct(
+            F.regexp_extract_all("query_text", F.lit(CUSTOMER_MENTION), F.lit(0)))).alias("customer_id"))
+    return named.groupBy("customer_id", "user_name").agg(
+        F.count(F.lit(1)).alias("query_count"), F.min("start_time").alias("first_access"),
+        F.max("start_time").alias("last_access"))
+
+
+def restricted_customer_activity(txns: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Activity in each customer version that was suspended or closed.
+
+    A transaction belongs to the version in force on its day. ``txns`` holds one
+    row per transaction (customer_id, transaction_date, amount). They are summed up
+    by customer and day before the join, so a busy customer brings one row a day.
+    """
+    a = F.col("amount")
+    daily = txns.groupBy("customer_id", F.to_date("transaction_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(a > 0, a)).alias("credits"),
+        F.sum(F.when(a < 0, -a)).alias("debits"), F.min("transaction_date").alias("first"),
+        F.max("transaction_date").alias("last"))
+    versions = dimension.where(F.col("account_status").isin("Suspended", "Closed")).select(
+        "customer_id", "effective_date", "expiration_date", "account_status")
+    inside = daily.join(versions, "customer_id").where("day >= effective_date and day < expiration_date")
+
+    def total(column: str) -> F.Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(25,2)")
+
+    return inside.groupBy(*versions.columns).agg(
+        F.sum("n").alias("transaction_count"), total("credits").alias("total_credits"),
+        total("debits").alias("total_debits"), F.min("first").alias("first_transaction"),
+        F.max("last").alias("last_transaction"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import (
@@ -240,3 +240,21 @@ def customer_risk_live(staged: DataFrame, scores: DataFrame, activity: DataFrame
         ]).alias("risk_factors"),
         ts_lit(as_of).alias("scored_at"),
     )
+
+
+def credit_band_migration(scores: DataFrame) -> DataFrame:
+    """Moves of bureau scores between risk bands, per month.
+
+    A customer's scores at one bureau form a series with one score a month, the
+    latest. Each is compared with the one before it, however long ago. Repeated
+    deliveries change nothing; a bureau's name counts without case and padding.
+    """
+    monthly = scores.where("credit_score is not null").groupBy(
+        "customer_id", F.upper(F.trim("bureau_name")).alias("bureau"),
+        F.trunc("score_date", "month").alias("score_month"),
+    ).agg(F.max(F.struct("score_date", "credit_score"))["credit_score"].alias("score"))
+    before = F.lag("score").over(Window.partitionBy("customer_id", "bureau").orderBy("score_month"))
+    moves = monthly.withColumn("before", before).where("before is not null")
+    return moves.groupBy("score_month", bureau_risk_band("before").alias("from_band"),
+                         bureau_risk_band("score").alias("to_band")).agg(
+        F.count(F.lit(1)).alias("series_count"), F.avg(F.col("score") - F.col("before")).alias("average_change"))

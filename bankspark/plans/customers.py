@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankspark.functions import masking
+from bankspark.functions.columns import as_date
 from bankspark.operators import dimensions as dims
 from bankspark.operators import replay as rp
-from bankspark.operators import staging
+from bankspark.operators import reports, staging
+from bankspark.operators.dedupe import latest_columns
 from bankspark.plans.context import DEFAULT_AS_OF, Marts, read_table, write_and_read
 from bankspark.sources import landing, schemas
 from bankspark.sources.tables import is_complete, list_dirs, table_path
@@ -148,20 +150,23 @@ def customer_dimension_merge(spark: SparkSession, tables_dir: str, as_of=DEFAULT
 
 
 def replay_customer_dimension(spark: SparkSession, tables_dir: str, root: str,
-                              staged_as_of=DEFAULT_AS_OF, days_per_checkpoint: int = 183) -> DataFrame:
-    """Replay every day of customer changes, resumably.
+                              staged_as_of=DEFAULT_AS_OF, days_per_checkpoint: int = 183,
+                              through=None) -> DataFrame:
+    """Replay every day of customer changes, or those up to ``through``, resumably.
 
     The days are replayed in spans of ``days_per_checkpoint`` days; after each
     span the staged table and the dimension are written under
     ``root/through=<last day>``. The dimension written holds every version of
     the span's days, so the state after any day is recoverable from it, and a
-    stopped replay resumes with the day after the last complete checkpoint.
+    stopped replay resumes with the day after the last complete checkpoint. With
+    ``through``, that is the last one not after it.
     """
     m = Marts(spark, tables_dir, staged_as_of)
     changes = m.raw.customer_changes
-    days = rp.replay_days(changes)
+    end = as_date(through) if through is not None else _dt.date.max
+    days = [d for d in rp.replay_days(changes) if d <= end]
     done = [d for d in list_dirs(spark, root) if d.startswith("through=")
-            and is_complete(spark, f"{root}/{d}/dimension") and is_complete(spark, f"{root}/{d}/staged")]
+            and d <= f"through={end.isoformat()}" and is_complete(spark, f"{root}/{d}/dimension") and is_complete(spark, f"{root}/{d}/staged")]
     staged_like = m.staged
     dim_like = dims.empty_customer_dimension(spark)
     if done:
@@ -193,3 +198,19 @@ def customer_dimension_replay(spark: SparkSession, tables_dir: str, folder: str
     folder = folder or Marts(spark, tables_dir).scratch("dim_customer_replay")
     dim = replay_customer_dimension(spark, tables_dir, folder, days_per_checkpoint=days_per_checkpoint)
     return dim.select(*DIM_REPLAY_COLUMNS)
+
+
+def customer_dimension_as_of(spark: SparkSession, tables_dir: str, day=_dt.date(2024, 12, 31),
+                             folder: str | None = None) -> DataFrame:
+    """The replayed dimension as it stood at the end of ``day``.
+
+    Given the ``folder`` of a replay, this goes on from its last checkpoint not after the day.
+    """
+    folder = folder or Marts(spark, tables_dir).scratch("dim_customer_replay")
+    return replay_customer_dimension(spark, tables_dir, folder, through=day).select(*DIM_REPLAY_COLUMNS)
+
+
+def restricted_customer_activity(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Transactions made while their customer was suspended or closed."""
+    txns = latest_columns(Marts(spark, tables_dir).raw.bank_transactions, ["customer_id", "transaction_date", "amount"])
+    return reports.restricted_customer_activity(txns, customer_dimension_replay(spark, tables_dir, folder))

@@ -355,3 +355,7 @@ def late_row_restatement(spark: SparkSession, tables_dir: str, load_day=DEFAULT_
     return per_day.join(rows, "summary_date", "left").select(
         "summary_date", F.col("late_rows").cast("long"),
         F.coalesce(F.col("summary_rows"), F.lit(0)).cast("long").alias("summary_rows"))
+
+
+def customer_access_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_access_audit(Marts(spark, tables_dir).raw.query_log)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bankspark.functions.columns import as_date, date_lit
 from bankspark.operators import archive as arc
 from bankspark.operators import facts as fct
-from bankspark.operators import fraud, risk
-from bankspark.plans.context import DEFAULT_AS_OF, DEFAULT_DAY, Marts, read_table
+from bankspark.operators import fraud, risk, segments as seg
+from bankspark.plans.context import DEFAULT_AS_OF, DEFAULT_DAY, Marts, read_table, write_and_read
 from bankspark.sources.tables import is_complete, list_dirs
 
 LOADED_FACT_COLUMNS = [
@@ -134,6 +134,13 @@ def account_balance_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     return fct.account_balance_daily(stored_facts(m), m.account_dim, m.customer_dim)
 
 
+def account_statements(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                       marts_dir: str | None = None) -> DataFrame:
+    """Monthly statements of every account, from the facts stored in ``marts_dir`` if there are any."""
+    m = Marts(spark, tables_dir, as_of, marts_dir)
+    return fct.account_statements(stored_facts(m), m.as_of)
+
+
 def cluster_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analytics transaction table, stored by month and laid out by day
     and customer within a month."""
@@ -224,6 +231,10 @@ def credit_score_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.credit_score_profile(Marts(spark, tables_dir).scores)
 
 
+def credit_band_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.credit_band_migration(Marts(spark, tables_dir).scores)
+
+
 def customer_base(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return Marts(spark, tables_dir, as_of).base
 
@@ -232,6 +243,14 @@ def transaction_behavior(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     return Marts(spark, tables_dir, as_of).behavior
 
 
+def customer_segmentation(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, segments: int = 4) -> DataFrame:
+    """Customers parted by their behaviour of the last twelve months, least active segment first."""
+    m = Marts(spark, tables_dir, as_of)
+    behavior = write_and_read(m.behavior.select("customer_id", *seg.FEATURES), m.scratch("customer_behavior"))
+    features = write_and_read(seg.behaviour_features(behavior), m.scratch("customer_features"))
+    return seg.customer_segments(features, segments)
+
+
 def risk_tiers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     m = Marts(spark, tables_dir, as_of)
     return risk.risk_tiers(m.base, m.behavior).select(
