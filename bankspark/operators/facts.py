@@ -198,11 +198,16 @@ def account_balance_daily(facts: DataFrame, account_dim: DataFrame,
 
 def late_arrivals(raw: DataFrame, load_day) -> DataFrame:
     """Transactions first delivered on ``load_day`` but dated earlier: one row
-    per id with the date of its surviving record."""
-    first_load = raw.groupBy("transaction_id").agg(F.min("loaded_at").alias("_first"))
-    latest = latest_per_key(raw, "transaction_id").select(
-        "transaction_id", F.to_date("transaction_date").alias("transaction_date"))
+    per id with the date of its surviving record. Only transactions with a copy
+    loaded that day are compared."""
     day = date_lit(as_date(load_day))
+    loaded = F.col("loaded_at")
+    ids = raw.where((loaded >= day.cast("timestamp_ntz")) & (loaded < F.date_add(day, 1).cast("timestamp_ntz"))) \
+        .select("transaction_id").distinct()
+    copies = raw.join(ids, "transaction_id", "left_semi")
+    first_load = copies.groupBy("transaction_id").agg(F.min("loaded_at").alias("_first"))
+    latest = latest_per_key(copies, "transaction_id").select(
+        "transaction_id", F.to_date("transaction_date").alias("transaction_date"))
     return first_load.filter(F.to_date("_first") == day).join(latest, "transaction_id") \
         .filter(F.col("transaction_date") < day).select("transaction_id", "transaction_date")
 

@@ -181,6 +181,13 @@ def transaction_anomalies(txns: DataFrame, as_of, rules: FraudRules = FRAUD,
                            customer_baselines(txns, as_of, rules), as_of, rules, ordered)
 
 
+def of_recent_customers(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
+    """The transactions of customers who were active in the alert window. No other customer can raise an alert."""
+    start = as_timestamp(as_of) - _dt.timedelta(hours=rules.alert_window_hours)
+    recent = txns.filter(F.col("transaction_timestamp").between(ts_lit(start), ts_lit(as_of)))
+    return txns.join(recent.select("customer_id").distinct(), "customer_id", "left_semi").select(*txns.columns)
+
+
 def fraud_alerts(anomalies: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
     """An alert for each medium or high anomaly of the last hour. The alert id
     is the MD5 of the transaction id, so a transaction always gets the same id."""

@@ -63,9 +63,10 @@ def reconcile_transaction_counts(spark: SparkSession, tables_dir: str, day=DEFAU
 
 
 def table_write_time(spark: SparkSession, path: str) -> DataFrame:
-    """Latest modification time of a table's files, from the file metadata."""
-    return spark.read.parquet(path).select(F.col("_metadata.file_modification_time").alias("t")) \
-        .agg(F.max("t").cast("timestamp_ntz").alias("last_updated"))
+    """Latest modification time of a table's files. They are listed, not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True) \
+        .option("pathGlobFilter", "*.parquet").load(path)
+    return files.agg(F.max("modificationTime").cast("timestamp_ntz").alias("last_updated"))
 
 
 def marts_summary_of(spark: SparkSession, dim_path: str, facts: DataFrame, facts_path: str,
@@ -83,7 +84,7 @@ def marts_summary_of(spark: SparkSession, dim_path: str, facts: DataFrame, facts
 
     parts = [
         part("Customer Dimension", dim, "customer_id", table_write_time(spark, dim_path)),
-        part("Transaction Facts", facts, "customer_id", table_write_time(spark, f"{facts_path}/load=*")),
+        part("Transaction Facts", facts, "customer_id", table_write_time(spark, facts_path)),
         part("Daily Summaries", summary, "customer_id", table_write_time(spark, summary_path)),
         part("Date Dimension", calendar, "date_actual",
              calendar.agg(F.max("date_actual").cast("timestamp_ntz").alias("last_updated"))),
@@ -195,17 +196,20 @@ def write_lookups(m: Marts, root: str) -> DataFrame:
     return write_and_read(m.calendar, f"{root}/dim_date")
 
 
-def backfill_marts(m: Marts, root: str | None = None) -> MartsRun:
+def backfill_marts(m: Marts, root: str | None = None, leave_out: DataFrame | None = None) -> MartsRun:
     """Build lookups, the customer dimension from empty, facts for every date
-    and the daily summary for every date, each in one pass."""
+    and the daily summary for every date, each in one pass. Transactions whose
+    id is in ``leave_out`` stay for a later load."""
     root = root or m.scratch("marts")
     calendar = write_lookups(m, root)
     dim_path = f"{root}/dim_customer/state={_dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}"
     dim, counts = merge_customer_dimension(dims.empty_customer_dimension(m.spark), m.snapshot,
                                            m.as_of, dim_path)
     facts_path = f"{root}/fact_transactions"
-    facts = fct.transaction_facts(fct.transactions_in_range(m.raw.bank_transactions), dim,
-                                  m.account_dim, m.merchants, m.channels, m.anomalies)
+    txns = fct.transactions_in_range(m.raw.bank_transactions)
+    if leave_out is not None:
+        txns = txns.join(leave_out.select("transaction_id"), "transaction_id", "left_anti")
+    facts = fct.transaction_facts(txns, dim, m.account_dim, m.merchants, m.channels, m.anomalies)
     appended, n = append_facts(None, facts, facts_path)
     all_facts = read_fact_table(m.spark, facts_path, appended)
     summary_path = f"{root}/fact_customer_daily"
@@ -316,12 +320,14 @@ def _subdirs(spark: SparkSession, path: str) -> list[str]:
     return list_dirs(spark, path)
 
 
-def daily_load(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, as_of=None) -> DataFrame:
-    """The nightly load of one day into fresh marts; returns the step log."""
+def daily_load(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY, as_of=None,
+               marts_dir: str | None = None) -> DataFrame:
+    """The nightly load of one day into the marts in ``marts_dir``, by default
+    fresh ones; returns the step log."""
     d = as_date(day)
     as_of = as_timestamp(as_of) if as_of is not None else _dt.datetime(d.year, d.month, d.day, 23, 59, 59)
     m = Marts(spark, tables_dir, as_of)
-    rows = run_daily_load(m, m.scratch("marts"), d)
+    rows = run_daily_load(m, marts_dir.rstrip("/") if marts_dir else m.scratch("marts"), d)
     return spark.createDataFrame(rows, STEP_LOG_SCHEMA)
 
 
@@ -329,13 +335,14 @@ def late_row_restatement(spark: SparkSession, tables_dir: str, load_day=DEFAULT_
                          as_of=DEFAULT_AS_OF) -> DataFrame:
     """Restate the summaries of the days that received late rows on ``load_day``.
 
-    The late facts are appended idempotently (ids already loaded are skipped)
+    The marts start out without the late rows. Their facts are appended
+    idempotently (ids already loaded are skipped)
     and all affected days are restated in one write that overwrites just their
     partitions; each of them holds at least its late facts, so none is empty.
     """
     m = Marts(spark, tables_dir, as_of)
-    run = backfill_marts(m)
-    late = fct.late_arrivals(m.raw.bank_transactions, load_day)
+    late = write_and_read(fct.late_arrivals(m.raw.bank_transactions, load_day), m.scratch("late_transactions"))
+    run = backfill_marts(m, leave_out=late)
     txns = fct.transactions_in_range(m.raw.bank_transactions).join(
         late.select("transaction_id"), "transaction_id", "left_semi")
     late_facts = fct.transaction_facts(txns, spark.read.parquet(run.dim_path), m.account_dim,

@@ -204,7 +204,8 @@ def transaction_anomalies(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
 
 def fraud_alerts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     m = Marts(spark, tables_dir, as_of)
-    return fraud.fraud_alerts(m.anomalies, m.as_of)
+    return fraud.fraud_alerts(fraud.transaction_anomalies(
+        fraud.of_recent_customers(m.fraud_txns, m.as_of), m.as_of, ordered=False), m.as_of)
 
 
 def fraud_dashboard(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
