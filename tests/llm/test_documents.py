@@ -37,9 +37,7 @@ def docs(spark, texts):
 
 @pytest.fixture(scope="module")
 def reference_tokenizer():
-    tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(default_tokenizer())
 
 
 @settings(max_examples=200, deadline=None)
@@ -49,6 +47,14 @@ def test_ids_equal_those_of_the_files_own_library(reference_tokenizer, text):
     assert ids.tolist() == reference_tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("text", ["one <|endoftext|> two<|endoftext|>", "a" + " " * 1_100_000 + "b", "a" + "\n" * 1_100_000])
+def test_added_tokens_and_long_white_space_get_the_same_ids(reference_tokenizer, text):
+    tokenizer = worker_tokenizer(default_tokenizer())
+    ids = tokenizer.encode(text)
+    assert ids.tolist() == reference_tokenizer.encode(text, add_special_tokens=False).ids
+    assert tokenizer.token_bytes[ids].sum() == len(text)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(1)
     texts = [None, "", "  \n", "one", "ONE", "two words"]
@@ -145,15 +151,16 @@ def test_packing_is_an_exact_round_trip(spark, reference_tokenizer):
 
 
 def test_section_tokens_add_up(spark, reference_tokenizer):
-    rows = [(1, ["one two", "", "three 寿司", None, "x"]), (2, []), (3, None), (4, ["a\n\n", "\n\n\n", "b"]), (4, ["again"])]
+    rows = [(1, ["one two", "", "three 寿司", None, "x"]), (2, []), (3, None), (4, ["a\n\n", "\n\n\n", "b"]), (4, ["again"]),
+            (5, ["<|endoftext|>", "end"])]
     table = spark.createDataFrame(rows, "doc_id long, sections array<string>")
     for rule in ("most", "start"):
         found = attribute_tokens(table, default_tokenizer(), rule=rule).toPandas()
-        for doc_id in (1, 4):
+        for doc_id in (1, 4, 5):
             total = sum(len(reference_tokenizer.encode("\n".join(s or "" for s in x), add_special_tokens=False).ids)
                         for i, x in rows if i == doc_id)
             assert found[found.doc_id == doc_id].tokens.sum() == total
-        assert set(found.doc_id) == {1, 4} and len(found) == 9
+        assert set(found.doc_id) == {1, 4, 5} and len(found) == 11
     with pytest.raises(ValueError):
         attribute_tokens(table, default_tokenizer(), rule="half")
 
