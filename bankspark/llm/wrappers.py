@@ -45,6 +45,8 @@ AROUND_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies dialog disqus footer menu modal nav navbar navigation newsletter notice popup promo "
     "related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar".split())
+#: Words of sections that readers write; they never hold the article, however long they are.
+READERS_WORDS = frozenset("comment comments disqus reply replies".split())
 ARTICLE = frozenset(("article", "main"))
 
 
@@ -52,7 +54,21 @@ def read_blocks(html: str) -> tuple[tuple[str, ...], list[tuple[str, str, int]]]
     """The page's tags with ``#`` for texts, and its text blocks (path, text, characters in links).
 
     A path names the open elements with their classes, and has ``!`` before those
-    that surround an article.
+    that surround an article. An element that looks like these but holds the
+    article, such as a form around the whole page, has no such mark.
+    """
+    holders: set[int] = set()
+    while True:
+        tokens, blocks, holder = _read_blocks(html, holders)
+        if holder is None:
+            return tokens, blocks
+        holders.add(holder)
+
+
+def _read_blocks(html: str, holders: set[int]) -> tuple[tuple[str, ...], list[tuple[str, str, int]], int | None]:
+    """Tags and text blocks, and the marked element that holds the article, if one does.
+
+    Elements go by where their tags start; those in ``holders`` get no mark.
     """
     names: list[str] = []
     stack: list[str] = []
@@ -60,13 +76,31 @@ def read_blocks(html: str) -> tuple[tuple[str, ...], list[tuple[str, str, int]]]
     blocks: list[tuple[str, str, int]] = []
     parts: list[str] = []
     linked, link_chars, at = 0, 0, 0
+    #: Marked elements that are open: (depth, start, whether it may be the whole page's), and the unlinked text of
+    #: each that was open, in all and in an article that it holds.
+    marked: list[tuple[int, int, bool]] = []
+    held: dict[tuple[int, int, bool], list[int]] = {}
+    free, free_article, total = 0, False, 0
 
     def close_block() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, free, free_article, total
         text = " ".join(unescape("".join(parts)).split())
         if text:
             tokens.append("#")
             blocks.append(("/".join(stack), text, link_chars))
+            size = max(0, len(text) - link_chars)
+            total += size
+            while marked and marked[-1][0] >= len(names):
+                marked.pop()
+            if marked:
+                article = next((i for i, e in enumerate(names) if e in ARTICLE), -1)
+                for element in marked:
+                    sizes = held.setdefault(element, [0, 0])
+                    sizes[0] += size
+                    sizes[1] += size * (article > element[0])
+            else:
+                free += size
+                free_article = free_article or not ARTICLE.isdisjoint(names)
         parts.clear()
         link_chars = 0
 
@@ -96,13 +130,22 @@ def read_blocks(html: str) -> tuple[tuple[str, ...], list[tuple[str, str, int]]]
             hints = re.findall("[a-z]+", " ".join("".join(h) for h in _HINTS.findall(m["rest"])).lower()) if m["rest"] else []
             around = name in AROUND or name == "header" and ARTICLE.isdisjoint(names) or (
                 name not in ("html", "body", *ARTICLE) and not AROUND_WORDS.isdisjoint(hints))
+            around = around and m.start() not in holders
             if name != "hr":
+                while marked and marked[-1][0] >= len(names):
+                    marked.pop()
+                if around:
+                    marked.append((len(names), m.start(), name == "form" or (
+                        name not in AROUND and name != "header" and READERS_WORDS.isdisjoint(hints))))
                 names.append(name)
                 stack.append("!" * around + ".".join((name, *hints)))
                 tokens.append(f"<{stack[-1]}>")
     parts.append(html[at:])
     close_block()
-    return tuple(tokens), blocks
+    found = [] if free_article else [
+        (article > free, size, -start) for (_, start, whole), (size, article) in held.items()
+        if article > free or whole and 2 * size > total]
+    return tuple(tokens), blocks, -max(found)[2] if found else None
 
 
 @lru_cache(maxsize=20_000)

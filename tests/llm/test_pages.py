@@ -102,6 +102,17 @@ def test_main_text(spark):
     assert infer_wrappers(table).where("host = 'b.example'").first().pages == 4
 
 
+@pytest.mark.parametrize("page", [
+    "<form><nav>Home</nav><article><p>{}</p><div class=comments><article>Nice! {}</article></div></article></form>",
+    "<div class='content with-sidebar'><article><p>{}</p></article><div class=sidebar>More</div></div><footer>{}{}</footer>",
+    "<form><div class='page has-sidebar'><p>{}</p><div class=share>Share</div></div></form>",
+    "<aside><article>Other</article></aside><form><main><p>{}</p></main></form>",
+    "<div><p>{}</p></div><div class=comments><p>Nice! {}{}</p></div>"])
+def test_what_holds_the_article_does_not_hide_it(page):
+    body = "The text of the article, longer than what surrounds it."
+    assert [text for path, text, _ in read_blocks(page.replace("{}", body))[1] if "!" not in path] == [body]
+
+
 def test_markup_that_never_closes():
     assert read_blocks("<p>a<p class=\"x>b</p><article><li>c")[1]
     assert read_blocks("<" * 2000 + "a") and read_blocks("<script>x")[1] == []
