@@ -3,9 +3,9 @@
 A wrapper is a union-free regular expression over the tags and texts that the
 pages of a host share. It starts as the first page and is aligned with one page
 after another: what only one side has becomes optional, what one side repeats
-becomes a repeated group, and texts that differ become slots. Slots that lie in
-the article are its text; where a host marks no article, they are the slots
-whose text changes from page to page and is not mostly links.
+becomes a repeated group, and texts become slots. The text of a page is what lies
+in its article; where a page marks none, it is the text of slots that are not
+mostly links, without what the host's other pages repeat.
 
 Every task aligns its own pages, so that a host with many pages is shared out;
 the partial wrappers of a host are then aligned in two more rounds.
@@ -18,8 +18,8 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -215,8 +215,7 @@ def pattern(wrapper: tuple) -> str:
 
 
 class Wrapper:
-    """What is known of a host: the aligned structure, and for each slot's path the
-    one text it always holds (null once texts differ), its characters and those in links."""
+    """What is known of a host: the aligned structure, and the characters of each slot's path and of its links."""
 
     def __init__(self, structure=None, slots=None, pages: int = 0):
         self.structure, self.slots, self.pages, self.seen = structure, slots or {}, pages, set()
@@ -226,18 +225,52 @@ class Wrapper:
             self.structure = structure if self.structure is None else align(self.structure, structure)
             if len(self.seen) < 10_000:
                 self.seen.add(structure)
-        for path, (text, chars, links) in slots.items():
-            old = self.slots.setdefault(path, [text, 0, 0])
-            self.slots[path] = [text if old[0] == text else None, old[1] + chars, old[2] + links]
+        for path, (chars, links) in slots.items():
+            old = self.slots.get(path, (0, 0))
+            self.slots[path] = [old[0] + chars, old[1] + links]
         self.pages += pages
 
     def content(self) -> list[str]:
-        """Paths of the slots that hold the main text."""
-        free = [p for p in self.slots if "!" not in p]
-        if marked := [p for p in free if not ARTICLE.isdisjoint(e.partition(".")[0] for e in p.split("/"))]:
-            return marked
-        return [p for p in free if 2 * self.slots[p][2] <= self.slots[p][1]
-                and (self.pages < 3 or self.slots[p][0] is None)]
+        """Paths of the slots that can hold main text."""
+        return [p for p, (chars, links) in self.slots.items() if "!" not in p and (in_article(p) or 2 * links <= chars)]
+
+
+@lru_cache(maxsize=20_000)
+def in_article(path: str) -> bool:
+    return not ARTICLE.isdisjoint(e.partition(".")[0] for e in path.split("/"))
+
+
+def _code(*texts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+
+def repeated_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 3) -> DataFrame:
+    """(host, repeated): codes of the texts that pages without a marked article repeat.
+
+    Such a text stands at the same path on ``least_pages`` or more pages and on
+    half of those that have the path. Pages with the same text count as one, so
+    copies of a page do not make its text a repeated one.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            for url, html in zip(batch.column(0), batch.column(1)):
+                blocks = [b for b in read_blocks(html.as_py() or "")[1] if "!" not in b[0]]
+                if not any(in_article(path) for path, _, _ in blocks):
+                    host, page = _host(url.as_py()), _code(*(text for _, text, _ in blocks))
+                    rows += [(host, page, _code(path), code) for path, text in {(p, t) for p, t, _ in blocks}
+                             for code in (None, _code(path, text))]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
+                    ["host", "page", "path", "code"])
+
+    counts = (pages.select(F.col(url_col).cast("string"), F.col(html_col).cast("string"))
+              .mapInArrow(scan, "host string, page long, path long, code long").distinct()
+              .groupBy("host", "path", "code").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages))
+    having = counts.where("code is null").select("host", "path", F.col("n").alias("having"))
+    return (counts.where("code is not null").join(having, ["host", "path"]).where("2 * n >= having")
+            .groupBy("host").agg(F.collect_list("code").alias("repeated")))
 
 
 def _host(url: str | None) -> str:
@@ -249,7 +282,7 @@ def _tuples(x):
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, pages, wrapper, content_paths) of every host, learned from all its pages.
+    """(host, pages, wrapper, content_paths, repeated) of every host, learned from all its pages.
 
     Pages without a host share the host "". Null pages count as empty ones.
     """
@@ -271,9 +304,8 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
                 tokens, blocks = read_blocks(html.as_py() or "")
                 slots: dict[str, list] = {}
                 for path, text, links in blocks:
-                    code = crc32(text.encode("utf-8", "replace"))
-                    old = slots.setdefault(path, [code, 0, 0])
-                    slots[path] = [code if old[0] == code else None, old[1] + len(text), old[2] + links]
+                    old = slots.get(path, (0, 0))
+                    slots[path] = [old[0] + len(text), old[1] + links]
                 found.setdefault(_host(url.as_py()), Wrapper()).add(fold_repeats(tokens), slots, 1)
             if len(found) > 5_000:
                 yield from out(found, part)
@@ -299,7 +331,8 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
 
     parts = pages.select(F.col(url_col).cast("string"), F.col(html_col).cast("string")).mapInArrow(scan, schema)
     return (parts.groupBy("host", "part").applyInArrow(merge, schema).groupBy("host").applyInArrow(merge, schema)
-            .mapInArrow(finish, "host string, pages long, wrapper string, content_paths array<string>"))
+            .mapInArrow(finish, "host string, pages long, wrapper string, content_paths array<string>")
+            .join(repeated_texts(pages, url_col, html_col), "host", "left"))
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -310,19 +343,24 @@ def extract_text(pages: DataFrame, wrappers: DataFrame, id_col: str = "page_id",
     main text, has the empty text. ``wrappers`` comes from ``infer_wrappers`` over
     pages that include these; up to ``broadcast_hosts`` hosts travel to each task.
     """
-    known = wrappers.select(F.col("host").alias("_host"), "content_paths")
+    known = wrappers.select(F.col("host").alias("_host"), "content_paths", "repeated")
     known = F.broadcast(known) if known.count() <= broadcast_hosts else known
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^.*?://([^/?#]*)", 1))
     rows = (pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
                          F.col(html_col).cast("string").alias("html"), host.alias("_host"))
-            .join(known, "_host", "left").select("page_id", "url", "html", "content_paths"))
+            .join(known, "_host", "left").select("page_id", "url", "html", "content_paths", "repeated"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, paths in zip(batch.column(2), batch.column(3)):
+            for html, paths, repeated in zip(batch.column(2), batch.column(3), batch.column(4)):
                 wanted = set(paths.as_py() or ())
-                texts.append("\n\n".join(t for path, t, _ in read_blocks(html.as_py() or "")[1] if path in wanted))
+                blocks = [(path, text) for path, text, _ in read_blocks(html.as_py() or "")[1] if path in wanted]
+                article = [text for path, text in blocks if in_article(path)]
+                if not article:
+                    known_texts = set(repeated.as_py() or ())
+                    article = [text for path, text in blocks if not known_texts or _code(path, text) not in known_texts]
+                texts.append("\n\n".join(article))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -102,6 +102,16 @@ def test_main_text(spark):
     assert infer_wrappers(table).where("host = 'b.example'").first().pages == 4
 
 
+def test_each_page_is_judged_by_its_own_template(spark):
+    pages = [f"<div><p>Text {i}</p><p>Order our letter</p><p>End {i}</p></div>" for i in range(4)]
+    pages += ["<article><p>Marked</p></article>", "<div><h3>Only here</h3><p>Text</p></div>"]
+    rows = [(i, "http://a.example/", page) for i, page in enumerate(pages)]
+    rows += [(10 + i, "http://copies.example/", "<h1>Headline</h1><p>Copied</p>") for i in range(4)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert [found[i] for i in range(6)] == [*(f"Text {i}\n\nEnd {i}" for i in range(4)), "Marked", "Only here\n\nText"]
+    assert {found[i] for i in range(10, 14)} == {"Headline\n\nCopied"}
+
+
 @pytest.mark.parametrize("page", [
     "<form><nav>Home</nav><article><p>{}</p><div class=comments><article>Nice! {}</article></div></article></form>",
     "<div class='content with-sidebar'><article><p>{}</p></article><div class=sidebar>More</div></div><footer>{}{}</footer>",
