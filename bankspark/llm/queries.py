@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankspark.llm.attribution import attribute_tokens
+from bankspark.llm.bpe import decode_ids, encode_texts
 from bankspark.llm.decontamination import find_leaks
+from bankspark.llm.frames import materialise
+from bankspark.llm.manifest import build_manifest, fold_path, path_digest, record_digest
 from bankspark.llm.packing import pack_documents
 from bankspark.llm.quality import fit_quality
 from bankspark.llm.simhash import near_duplicates
@@ -17,6 +20,7 @@ from bankspark.llm.tokens import default_tokenizer
 from bankspark.llm.topk import top_k
 from bankspark.llm.url_filter import judge_urls
 from bankspark.llm.warc import read_archives, write_archives
+from bankspark.llm.whitening import fit_whitening
 from bankspark.llm.wrappers import main_text
 from bankspark.sources.tables import table_path, workspace
 
@@ -105,3 +109,51 @@ def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens that each line of every document takes up."""
     lines = _table(spark, tables_dir, "documents").select("doc_id", F.split("text", "\n").alias("sections"))
     return attribute_tokens(lines, default_tokenizer())
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A manifest of all documents by language, and whether each still proves its place.
+
+    To show what the proofs are worth, the text of about every third document is
+    lower-cased before it is checked; those that had capital letters fail.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+    def leaf(text: F.Column) -> F.Column:
+        return record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    touched = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    found = F.when(touched, leaf(F.translate("text", capitals, capitals.lower()))).otherwise(F.lit(None))
+    records = docs.select("doc_id", "lang", leaf(F.col("text")).alias("_leaf"), found.alias("_found"))
+    manifest = build_manifest(records, F.col("_leaf"), "lang", ["doc_id"])
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
+        fold_path(F.coalesce("_found", "leaf"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, decode it again, and give digests of both."""
+    encoded = encode_texts(_table(spark, tables_dir, "documents"), default_tokenizer())
+    return decode_ids(encoded, default_tokenizer()).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 32 leading principal components of every vector, in 64ths, scaled to variance one."""
+    def usable(x: F.Column) -> F.Column:
+        return F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False))
+
+    vectors = materialise(_table(spark, tables_dir, "embeddings").where(F.forall("embedding", usable)).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000).alias("x")), "vectors")
+    fit = fit_whitening(vectors, "x")
+    if fit is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*(F.lit(float(v / fit.total_variance)) for v in fit.variances))
+    return fit.transform(vectors, "vec_id", "x").select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("i")).alias("explained"), F.lit(fit.identity_error).alias("identity_error"))
