@@ -168,7 +168,8 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str, ids_col: str = "ids", t
     Bytes that are no UTF-8, as in a sequence cut within a character, become
     replacement characters. Null ids give a null text.
     """
-    schema = encoded.withColumn(text_col, F.lit(None).cast("string")).schema
+    kept = [c for c in encoded.columns if c != text_col]
+    schema = encoded.select(*kept, F.lit(None).cast("string").alias(text_col)).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(vocabulary_file)
@@ -178,5 +179,4 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str, ids_col: str = "ids", t
             batch = batch.drop_columns([text_col]) if text_col in batch.schema.names else batch
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
 
-    kept = [c for c in encoded.columns if c != text_col]
-    return encoded.mapInArrow(decode, schema).select(*kept, text_col)
+    return encoded.mapInArrow(decode, schema)

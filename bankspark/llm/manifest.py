@@ -21,6 +21,8 @@ from bankspark.llm.frames import broadcast_if_small, materialise
 #: Bits of ``monotonically_increasing_id`` that number the rows of one partition.
 ROW_BITS = 33
 PATH = "array<struct<left:string,right:string>>"
+#: A row with a path weighs as much as this many narrow rows in a broadcast.
+PATH_WEIGHT = 50
 
 
 def record_digest(*values: Column) -> Column:
@@ -40,6 +42,11 @@ def path_digest(path: Column) -> Column:
     return F.sha2(F.array_join(F.transform(path, lambda step: F.concat(step["left"], step["right"])), ""), 256)
 
 
+def _paths_if_few(df: DataFrame) -> DataFrame:
+    """Mark rows with paths for broadcast if they are few enough."""
+    return broadcast_if_small(df, rows=df.count() * PATH_WEIGHT)
+
+
 def _step(run: Column, place: Column) -> Column:
     """What a node's run holds to its left and to its right. ``place`` counts from 0."""
     return F.struct(F.array_join(F.slice(run, F.lit(1), place), "").alias("left"),
@@ -132,7 +139,7 @@ def merkle_paths(leaves: DataFrame, fanout: int = 8, block_levels: int = 3) -> t
     roots = materialise(_with_runs(blocks, fanout, block_levels).select("tree", "blocks", "block", "node"),
                         "manifest-roots")
     climbed = materialise(_climb(roots, fanout), "manifest-upper")
-    known = _with_runs(blocks, fanout, block_levels).join(broadcast_if_small(climbed), ["tree", "block"])
+    known = _with_runs(blocks, fanout, block_levels).join(_paths_if_few(climbed), ["tree", "block"])
 
     def lower(m: Column) -> Column:
         steps = []
@@ -167,5 +174,5 @@ def build_manifest(records: DataFrame, leaf: Column, group: str, order: list[str
                            F.struct("tree").alias("record"))
     last = merkle_paths(subroots, fanout)[0].select(
         "record.tree", F.col("leaf").alias("subroot"), F.col("top").alias("root"), F.col("path").alias("last"))
-    return paths.join(broadcast_if_small(materialise(last, "manifest-root")), "tree").select(
+    return paths.join(_paths_if_few(materialise(last, "manifest-root")), "tree").select(
         "record.*", "leaf", "subroot", "root", F.concat("path", "last").alias("path"))
