@@ -3,9 +3,11 @@
 A wrapper is a union-free regular expression over the tags and texts that the
 pages of a host share. It starts as the first page and is aligned with one page
 after another: what only one side has becomes optional, what one side repeats
-becomes a repeated group, and texts become slots. The text of a page is what lies
-in its article; where a page marks none, it is the text of slots that are not
-mostly links, without what the host's other pages repeat.
+becomes a repeated group, and texts become slots. Each page is then matched with
+the wrapper of its host, so that every text has a slot, and its main text is
+picked slot by slot: the slots in its article or, where a page marks none, those
+that are not mostly links on this page, without the texts that stay the same in a
+slot from page to page.
 
 Every task aligns its own pages, so that a host with many pages is shared out;
 the partial wrappers of a host are then aligned in two more rounds.
@@ -47,9 +49,30 @@ AROUND_WORDS = frozenset(
     "related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar".split())
 #: Words of sections that readers write; they never hold the article, however long they are.
 READERS_WORDS = frozenset("comment comments disqus reply replies".split())
+#: Words that name the parts of a layout. Within an article, a name marks surroundings only if it says nothing else:
+#: "related-posts" does, but "related-work" may be a chapter.
+LAYOUT_WORDS = frozenset("area bar block box button buttons container content form footer header icons inline inner item "
+                         "items links list module outer panel posts root section signup slot thread unit widget widgets "
+                         "wrap wrapper".split())
 ARTICLE = frozenset(("article", "main"))
 
 
+@lru_cache(maxsize=20_000)
+def _names_surroundings(element: str, attributes: str) -> bool:
+    """Whether a class, id or role within an article is that of surroundings.
+
+    Headings and sections have ids made from their titles, so these do not count.
+    """
+    for hint in _HINTS.finditer(attributes):
+        if hint[0][:2].lower() == "id" and element in ("section", "h1", "h2", "h3", "h4", "h5", "h6"):
+            continue
+        for one in "".join(x or "" for x in hint.groups()).lower().split():
+            words = set(re.findall("[a-z]+", one))
+            if words & AROUND_WORDS and words <= AROUND_WORDS | LAYOUT_WORDS:
+                return True
+    return False
+
+
 def read_blocks(html: str) -> tuple[tuple[str, ...], list[tuple[str, str, int]]]:
     """The page's tags with ``#`` for texts, and its text blocks (path, text, characters in links).
 
@@ -128,8 +151,11 @@ def _read_blocks(html: str, holders: set[int]) -> tuple[tuple[str, ...], list[tu
                 names.pop()
                 tokens.append(f"</{stack.pop()}>")
             hints = re.findall("[a-z]+", " ".join("".join(h) for h in _HINTS.findall(m["rest"])).lower()) if m["rest"] else []
-            around = name in AROUND or name == "header" and ARTICLE.isdisjoint(names) or (
-                name not in ("html", "body", *ARTICLE) and not AROUND_WORDS.isdisjoint(hints))
+            if ARTICLE.isdisjoint(names):
+                named = name not in ("html", "body", *ARTICLE) and not AROUND_WORDS.isdisjoint(hints)
+            else:
+                named = bool(hints) and name not in ARTICLE and _names_surroundings(name, m["rest"])
+            around = name in AROUND or name == "header" and ARTICLE.isdisjoint(names) or named
             around = around and m.start() not in holders
             if name != "hr":
                 while marked and marked[-1][0] >= len(names):
@@ -215,24 +241,59 @@ def pattern(wrapper: tuple) -> str:
 
 
 class Wrapper:
-    """What is known of a host: the aligned structure, and the characters of each slot's path and of its links."""
+    """The aligned structure of a host's pages, their number, and whether any of them marks no article."""
 
-    def __init__(self, structure=None, slots=None, pages: int = 0):
-        self.structure, self.slots, self.pages, self.seen = structure, slots or {}, pages, set()
+    def __init__(self, structure=None, pages: int = 0, plain: bool = False):
+        self.structure, self.pages, self.plain, self.seen = structure, pages, plain, set()
 
-    def add(self, structure: tuple, slots: dict[str, list], pages: int) -> None:
+    def add(self, structure: tuple, pages: int, plain: bool) -> None:
         if structure not in self.seen:
             self.structure = structure if self.structure is None else align(self.structure, structure)
             if len(self.seen) < 10_000:
                 self.seen.add(structure)
-        for path, (chars, links) in slots.items():
-            old = self.slots.get(path, (0, 0))
-            self.slots[path] = [old[0] + chars, old[1] + links]
         self.pages += pages
+        self.plain = self.plain or plain
+
+
+def _leaves(items) -> list[str]:
+    return [leaf for x in items for leaf in (_leaves(x[1]) if isinstance(x, tuple) else (x,))]
 
-    def content(self) -> list[str]:
-        """Paths of the slots that can hold main text."""
-        return [p for p, (chars, links) in self.slots.items() if "!" not in p and (in_article(p) or 2 * links <= chars)]
+
+@lru_cache(maxsize=256)
+def _wrapper_tokens(structure: str) -> tuple[str, ...]:
+    return tuple(_leaves(_tuples(json.loads(structure))))
+
+
+@lru_cache(maxsize=5_000)
+def match_slots(structure: str, tokens: tuple[str, ...]) -> tuple[int, ...]:
+    """The slot of the wrapper that each text of a page fills.
+
+    Repeated groups of the page are laid over each other first, so that all their
+    texts share a slot. A text that the wrapper has no place for gets a slot of
+    its own, below zero.
+    """
+    names, texts, count = [], [], 0
+    for token in tokens:
+        names.append(token)
+        texts.append([count] if token == "#" else [])
+        count += token == "#"
+    width = 1
+    while width <= min(16, len(names) // 2):
+        i = 0
+        while i + 2 * width <= len(names):
+            if names[i:i + width] == names[i + width:i + 2 * width]:
+                for k in range(width):
+                    texts[i + k] += texts[i + width + k]
+                del names[i + width:i + 2 * width], texts[i + width:i + 2 * width]
+            else:
+                i += 1
+        width += 1
+    slots = [-1 - i for i in range(count)]
+    for at, place, size in SequenceMatcher(None, _wrapper_tokens(structure), names, autojunk=False).get_matching_blocks():
+        for k in range(size):
+            for text in texts[place + k]:
+                slots[text] = at + k
+    return tuple(slots)
 
 
 @lru_cache(maxsize=20_000)
@@ -244,33 +305,51 @@ def _code(*texts: str) -> int:
     return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
 
 
-def repeated_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 3) -> DataFrame:
-    """(host, repeated): codes of the texts that pages without a marked article repeat.
-
-    Such a text stands at the same path on ``least_pages`` or more pages and on
-    half of those that have the path. Pages with the same text count as one, so
-    copies of a page do not make its text a repeated one.
+def page_texts(html: str, structure: str) -> tuple[bool, list[tuple[int, str]]]:
+    """Whether a page marks its article, and the (slot, text) pairs that can be its main text."""
+    tokens, blocks = read_blocks(html)
+    open_blocks = [(slot, *block) for slot, block in zip(match_slots(structure, tokens), blocks) if "!" not in block[0]]
+    article = [(slot, text) for slot, path, text, _ in open_blocks if in_article(path)]
+    if article:
+        return True, article
+    sizes: dict[int, list[int]] = {}
+    for slot, _, text, links in open_blocks:
+        size = sizes.setdefault(slot, [0, 0])
+        size[0] += len(text)
+        size[1] += links
+    return False, [(slot, text) for slot, _, text, _ in open_blocks if 2 * sizes[slot][1] <= sizes[slot][0]]
+
+
+def fixed_texts(pages: DataFrame, least_pages: int = 3) -> DataFrame:
+    """(host, page, fixed): codes of the texts of each page that its host's other pages repeat.
+
+    ``pages`` has host, page, html and structure. Only pages that mark no article
+    are compared. A text is fixed if it fills the same slot on ``least_pages`` or
+    more pages and on half of those that fill the slot. Pages with the same text
+    count as one, so copies of a page do not make its text a fixed one.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for url, html in zip(batch.column(0), batch.column(1)):
-                blocks = [b for b in read_blocks(html.as_py() or "")[1] if "!" not in b[0]]
-                if not any(in_article(path) for path, _, _ in blocks):
-                    host, page = _host(url.as_py()), _code(*(text for _, text, _ in blocks))
-                    rows += [(host, page, _code(path), code) for path, text in {(p, t) for p, t, _ in blocks}
-                             for code in (None, _code(path, text))]
+            for host, page, html, structure in zip(*(c.to_pylist() for c in batch.columns)):
+                marked, texts = page_texts(html or "", structure)
+                if not marked:
+                    words = _code(*(text for _, text in texts))
+                    rows += [(host, page, words, slot, code) for slot, text in set(texts) if slot >= 0
+                             for code in (None, _code(str(slot), text))]
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.int64()))],
-                    ["host", "page", "path", "code"])
+                kinds = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                                 ["host", "page", "words", "slot", "code"])
 
-    counts = (pages.select(F.col(url_col).cast("string"), F.col(html_col).cast("string"))
-              .mapInArrow(scan, "host string, page long, path long, code long").distinct()
-              .groupBy("host", "path", "code").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages))
-    having = counts.where("code is null").select("host", "path", F.col("n").alias("having"))
-    return (counts.where("code is not null").join(having, ["host", "path"]).where("2 * n >= having")
-            .groupBy("host").agg(F.collect_list("code").alias("repeated")))
+    texts = materialise(pages.select("host", "page", "html", "structure").mapInArrow(
+        scan, "host string, page string, words long, slot long, code long").distinct(), "page-slots")
+    counts = (texts.select("host", "words", "slot", "code").distinct().groupBy("host", "slot", "code")
+              .agg(F.count("*").alias("n")).where(F.col("n") >= least_pages))
+    having = counts.where("code is null").select("host", "slot", F.col("n").alias("having"))
+    fixed = counts.where("code is not null").join(having, ["host", "slot"]).where("2 * n >= having")
+    return (texts.join(fixed.select("host", "code"), ["host", "code"]).groupBy("host", "page")
+            .agg(F.collect_set("code").alias("fixed")))
 
 
 def _host(url: str | None) -> str:
@@ -282,19 +361,20 @@ def _tuples(x):
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, pages, wrapper, content_paths, repeated) of every host, learned from all its pages.
+    """(host, pages, plain, structure, wrapper) of every host, learned from all its pages.
 
-    Pages without a host share the host "". Null pages count as empty ones.
+    ``wrapper`` is the expression as text, ``structure`` the same for matching;
+    ``plain`` tells whether some page marks no article. Pages without a host share
+    the host "". Null pages count as empty ones.
     """
-    names = ["host", "part", "pages", "structure", "slots"]
-    schema = "host string, part int, pages long, structure string, slots string"
+    names = ["host", "part", "pages", "plain", "structure"]
+    schema = "host string, part int, pages long, plain boolean, structure string"
+    kinds = (pa.string(), pa.int32(), pa.int64(), pa.bool_(), pa.string())
 
     def out(found: dict[str, Wrapper], part: int) -> Iterator[pa.RecordBatch]:
         if found:
-            rows = [(h, part, w.pages, json.dumps(w.structure), json.dumps(w.slots)) for h, w in found.items()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int32(), pa.int64(), pa.string(), pa.string()))],
-                names)
+            rows = [(h, part, w.pages, w.plain, json.dumps(w.structure)) for h, w in found.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Wrapper] = {}
@@ -302,11 +382,8 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
         for batch in batches:
             for url, html in zip(batch.column(0), batch.column(1)):
                 tokens, blocks = read_blocks(html.as_py() or "")
-                slots: dict[str, list] = {}
-                for path, text, links in blocks:
-                    old = slots.get(path, (0, 0))
-                    slots[path] = [old[0] + len(text), old[1] + links]
-                found.setdefault(_host(url.as_py()), Wrapper()).add(fold_repeats(tokens), slots, 1)
+                plain = not any(in_article(path) for path, _, _ in blocks if "!" not in path)
+                found.setdefault(_host(url.as_py()), Wrapper()).add(fold_repeats(tokens), 1, plain)
             if len(found) > 5_000:
                 yield from out(found, part)
                 found = {}
@@ -315,57 +392,55 @@ def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html
     def merge(keys: tuple, parts: pa.Table) -> pa.Table:
         whole = Wrapper()
         for row in parts.to_pylist():
-            whole.add(_tuples(json.loads(row["structure"])), json.loads(row["slots"]), row["pages"])
+            whole.add(_tuples(json.loads(row["structure"])), row["pages"], row["plain"])
         return pa.Table.from_batches(out({keys[0].as_py(): whole}, 0))
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for r in batch.to_pylist():
-                w = Wrapper(_tuples(json.loads(r["structure"])), json.loads(r["slots"]), r["pages"])
-                rows.append({"host": r["host"], "pages": w.pages, "wrapper": pattern(w.structure or ()),
-                             "content_paths": w.content()})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(
-                [("host", pa.string()), ("pages", pa.int64()), ("wrapper", pa.string()),
-                 ("content_paths", pa.list_(pa.string()))]))
+            wrapper = [pattern(_tuples(json.loads(x.as_py()))) for x in batch["structure"]]
+            yield batch.append_column("wrapper", pa.array(wrapper, pa.string()))
 
     parts = pages.select(F.col(url_col).cast("string"), F.col(html_col).cast("string")).mapInArrow(scan, schema)
     return (parts.groupBy("host", "part").applyInArrow(merge, schema).groupBy("host").applyInArrow(merge, schema)
-            .mapInArrow(finish, "host string, pages long, wrapper string, content_paths array<string>")
-            .join(repeated_texts(pages, url_col, html_col), "host", "left"))
+            .mapInArrow(show, schema + ", wrapper string").drop("part"))
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame, id_col: str = "page_id", url_col: str = "url",
-                 html_col: str = "html", broadcast_hosts: int = 20_000) -> DataFrame:
+                 html_col: str = "html", broadcast_bytes: int = 32 << 20) -> DataFrame:
     """(page_id, url, text) of every page: the blocks of its main text, joined by blank lines.
 
     White space within a block is one space. A null or empty page, or one without
     main text, has the empty text. ``wrappers`` comes from ``infer_wrappers`` over
-    pages that include these; up to ``broadcast_hosts`` hosts travel to each task.
+    pages that include these; up to ``broadcast_bytes`` of them travel to each task.
     """
-    known = wrappers.select(F.col("host").alias("_host"), "content_paths", "repeated")
-    known = F.broadcast(known) if known.count() <= broadcast_hosts else known
+    size, plain = wrappers.agg(F.sum(F.length("structure")), F.max("plain")).first()
+    known = wrappers.select("host", "structure", "plain")
+    known = F.broadcast(known) if (size or 0) <= broadcast_bytes else known
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^.*?://([^/?#]*)", 1))
-    rows = (pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"),
-                         F.col(html_col).cast("string").alias("html"), host.alias("_host"))
-            .join(known, "_host", "left").select("page_id", "url", "html", "content_paths", "repeated"))
+    html = F.col(html_col).cast("string")
+    rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), html.alias("html"),
+                        host.alias("host")).join(known, "host", "left")
+    if plain:
+        rows = rows.withColumn("page", F.md5("html"))
+        fixed = materialise(fixed_texts(rows.where("plain")), "fixed-texts")
+        rows = rows.join(fixed, ["host", "page"], "left")
+    else:
+        rows = rows.withColumn("fixed", F.array().cast("array<long>"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for html, paths, repeated in zip(batch.column(2), batch.column(3), batch.column(4)):
-                wanted = set(paths.as_py() or ())
-                blocks = [(path, text) for path, text, _ in read_blocks(html.as_py() or "")[1] if path in wanted]
-                article = [text for path, text in blocks if in_article(path)]
-                if not article:
-                    known_texts = set(repeated.as_py() or ())
-                    article = [text for path, text in blocks if not known_texts or _code(path, text) not in known_texts]
-                texts.append("\n\n".join(article))
+            for html, structure, fixed in zip(batch.column(2), batch.column(3), batch.column(4)):
+                known_texts = set(fixed.as_py() or ())
+                texts.append("\n\n".join(
+                    text for slot, text in page_texts(html.as_py() or "", structure.as_py())[1]
+                    if not known_texts or _code(str(slot), text) not in known_texts))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
     kind = pages.schema[id_col].dataType.simpleString()
-    return rows.mapInArrow(extract, f"page_id {kind}, url string, text string")
+    return rows.select("page_id", "url", "html", "structure", "fixed").mapInArrow(
+        extract, f"page_id {kind}, url string, text string")
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

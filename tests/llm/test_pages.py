@@ -123,6 +123,26 @@ def test_what_holds_the_article_does_not_hide_it(page):
     assert [text for path, text, _ in read_blocks(page.replace("{}", body))[1] if "!" not in path] == [body]
 
 
+def test_titles_within_an_article_hide_nothing():
+    page = """<article><h1>Head</h1><h2 id="related-work">Related</h2><p>One</p><section id="search-methods"><p>Two</p></section>
+<div class="related-work"><p>Three</p></div><section id="comments"><h2 id="share">Share</h2></section>
+<div class="related-posts"><p>More</p></div><div id="comments"><p>Nice!</p></div><ul class="share buttons"><li>Share</li></ul></article>"""
+    assert [text for path, text, _ in read_blocks(page)[1] if "!" not in path] == ["Head", "Related", "One", "Two", "Three", "Share"]
+
+
+def test_links_of_other_pages_do_not_matter(spark):
+    linked = "<div><p><a href=x>Linked words number {0}</a></p></div>"
+    rows = [(i, "http://a.example/", linked.format(i)) for i in range(3)] + [(9, "http://a.example/", "<div><p>Plain text</p></div>")]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {0: "", 1: "", 2: "", 9: "Plain text"}
+
+
+def test_a_very_long_page(spark):
+    texts = [f"Paragraph {i}" for i in range(20_000)]
+    page = "<article>" + "".join(f"<p>{t}</p>" for t in texts) + "</article>"
+    assert main_text(spark.createDataFrame([(1, "http://a.example/", page)], PAGES)).first().text == "\n\n".join(texts)
+
+
 def test_markup_that_never_closes():
     assert read_blocks("<p>a<p class=\"x>b</p><article><li>c")[1]
     assert read_blocks("<" * 2000 + "a") and read_blocks("<script>x")[1] == []
