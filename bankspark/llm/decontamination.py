@@ -1,23 +1,26 @@
 """Finding benchmark items that leaked into documents.
 
-A document is read in windows as long as a benchmark item. A window without a
-single shingle of any item cannot resemble one, so only windows lined up with a
-shared shingle are fingerprinted. Their SimHash is looked up among the items of
-the same length by blocks of bits: with one block more than the radius has
-bits, fingerprints within the radius agree on at least one block. The exact
-similarity of the shingles, weighted by how often each occurs, then decides.
+A document is read in windows as long as a benchmark item. Only windows in which
+enough shingles belong to items can be similar. Of these, a window that ends with
+a foreign shingle shares no more than the one before it, and one that starts with
+a foreign shingle no more than the one after it if that takes in a shingle of an
+item; the rest are fingerprinted. Their SimHash is looked up among the items of the same length by
+blocks of bits: with one block more than the radius has bits, fingerprints within
+the radius agree on at least one block. The exact similarity of the shingles,
+weighted by how often each occurs, then decides.
 
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bankspark.llm.frames import broadcast_if_small, materialise
 
-LANES = 16
+#: Bits of one counter in a sum of several.
+LANES = 32
 
 
 def _words(text: str) -> Column:
@@ -29,12 +32,12 @@ def _shingles(words: Column, size: int) -> Column:
     """Hashes of all runs of ``size`` words, in order; none if there are fewer words."""
     last = F.size(words) - size + 1
     return F.when(last >= 1, F.transform(F.sequence(F.lit(1), last),
-                                         lambda i: F.xxhash64(F.slice(words, i, size)))).otherwise(
+                                         lambda i: F.xxhash64(*(F.get(words, i + (k - 1)) for k in range(size))))).otherwise(
         F.array().cast("array<bigint>"))
 
 
 def _simhash(hashes: str) -> Column:
-    """The bits set in over half of the hashes. Four counters share each 64-bit sum."""
+    """The bits set in over half of the hashes. Two counters share each 64-bit sum."""
     ones, parts = sum(1 << LANES * k for k in range(64 // LANES)), []
     for bit in range(LANES):
         total = F.expr(f"aggregate({hashes}, 0L, (a, h) -> a + (shiftrightunsigned(h, {bit}) & {ones}L))")
@@ -57,9 +60,35 @@ def _blocks(fingerprint: str, radius: int) -> Column:
         for k, (a, b) in enumerate(zip(edges, edges[1:]))))
 
 
-def _occurrences(hashes: str) -> Column:
-    """The hashes with repeats told apart, so that sets of them count each occurrence."""
-    return F.expr(f"transform(array_sort({hashes}), (h, i) -> xxhash64(h, i - array_position(array_sort({hashes}), h)))")
+def _windows(hits: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, start, size) of the windows worth a look, given the places ``at`` of items' shingles in documents."""
+    at, size, n = F.col("at"), F.col("size"), F.col("n")
+    last = F.greatest(F.lit(0), n - size)
+
+    def event(start: Column, change: int = 0, **marks: int) -> Column:
+        return F.struct(start.alias("start"), F.lit(change).alias("change"),
+                        *(F.lit(marks.get(m, 0)).alias(m) for m in ("first", "final", "next", "edge")))
+
+    # Each shingle enters the windows that start up to ``size`` before it and leaves them after its own place.
+    events = F.array(event(at - size + 1, 1, final=1), event(at + 1, -1), event(at, first=1), event(at - size, next=1),
+                     event(F.lit(0), edge=1), event(last, edge=1))
+    starts = hits.select("row", "doc_id", "n", "size", F.explode(events).alias("e")).groupBy(
+        "row", "doc_id", "n", "size", "e.start").agg(
+        F.sum("e.change").alias("change"), *(F.max(f"e.{m}").alias(m) for m in ("first", "final", "next", "edge")))
+    held = F.sum("change").over(Window.partitionBy("row", "doc_id", "n", "size").orderBy("start"))
+    needed = similarity / (1 + similarity) * (size + F.least(size, n)) - 1e-6
+    return (starts.withColumn("held", held).where((F.col("held") >= needed) & F.col("start").between(0, last))
+            .where("edge = 1 or final = 1 and (first = 1 or next = 0)").select("doc_id", "start", "size").distinct())
+
+
+def _similarity(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """The weighted Jaccard similarity of the shingles ``held`` and ``own`` of each pair."""
+    side = lambda shingles, held: F.transform(shingles, lambda h: F.struct(
+        h.alias("shingle"), F.lit(held).alias("held"), F.lit(1 - held).alias("own")))
+    counts = pairs.select(*keys, F.explode(F.concat(side("held", 1), side("own", 0))).alias("s")).groupBy(
+        *keys, "s.shingle").agg(F.sum("s.held").alias("held"), F.sum("s.own").alias("own"))
+    return counts.groupBy(*keys).agg(
+        (F.sum(F.least("held", "own")) / F.sum(F.greatest("held", "own"))).alias("similarity"), F.sum("held").alias("n"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", doc_text: str = "text",
@@ -76,24 +105,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", doc_te
     and a document shorter than an item is compared whole.
     """
     known = materialise(
-        items.select(F.col(item_id).alias("item_id"), _shingles(_words(item_text), shingle_words).alias("own"))
-        .where((F.size("own") > 0) & F.col("item_id").isNotNull()).distinct()
+        items.select(F.col(item_id).alias("item_id"), _words(item_text).alias("words"))
+        .where((F.size("words") >= shingle_words) & F.col("item_id").isNotNull())
+        .select("item_id", _shingles(F.col("words"), shingle_words).alias("own")).distinct()
         .withColumn("size", F.size("own")).withColumn("item_print", _simhash("own")), "leak-items")
-    sought = materialise(known.select("size", F.posexplode("own").alias("place", "shingle")).distinct(), "leak-shingles")
+    sought = materialise(known.select("size", F.explode("own").alias("shingle")).distinct(), "leak-shingles")
 
     texts = docs.select(F.col(doc_id).alias("doc_id"), _words(doc_text).alias("words")).where("doc_id is not null")
-    hits = (texts.select("doc_id", F.greatest(F.size("words") - shingle_words + 1, F.lit(0)).alias("n"),
-                         F.posexplode(_shingles(F.col("words"), shingle_words)).alias("at", "shingle"))
+    hits = (texts.withColumn("row", F.monotonically_increasing_id())
+            .select("row", "doc_id", F.greatest(F.size("words") - shingle_words + 1, F.lit(0)).alias("n"),
+                    F.posexplode(_shingles(F.col("words"), shingle_words)).alias("at", "shingle"))
             .join(broadcast_if_small(sought), "shingle"))
-    windows = materialise(
-        hits.select("doc_id", "size",
-                    F.greatest(F.lit(0), F.least(F.col("at") - F.col("place"), F.col("n") - F.col("size"))).alias("start"))
-        .distinct(), "leak-windows")
+    windows = materialise(_windows(hits, similarity), "leak-windows")
 
     places = windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("places"))
-    found = (texts.join(broadcast_if_small(places), "doc_id")
-             .select("doc_id", _shingles(F.col("words"), shingle_words).alias("all"), F.explode("places").alias("w"))
-             .select("doc_id", "w.start", "w.size", F.expr("slice(all, w.start + 1, w.size)").alias("held")))
+    found = (texts.join(broadcast_if_small(places), "doc_id").select("doc_id", "words", F.explode("places").alias("w"))
+             .select("doc_id", "w.start", "w.size", F.slice("words", F.col("w.start") + 1, F.col("w.size") + shingle_words - 1)
+                     .alias("part"))
+             .select("doc_id", "start", "size", _shingles(F.col("part"), shingle_words).alias("held")))
     prints = found.withColumn("print", _simhash("held"))
     lookup = known.select("item_id", "size", "own", "item_print",
                           F.explode(_blocks("item_print", radius)).alias("key"))
@@ -101,9 +130,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", doc_te
             .join(broadcast_if_small(lookup), ["size", "key"])
             .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
             .dropDuplicates(["doc_id", "start", "size", "item_id"]))
-    shared = F.size(F.array_intersect(_occurrences("held"), _occurrences("own")))
-    scored = near.withColumn("similarity", shared / (F.size("held") + F.size("own") - shared))
-    best = scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("similarity", (-F.col("start")).alias("back"), F.size("held").alias("n"))).alias("best"))
+    best = _similarity(near, ["doc_id", "item_id", "start", "size"]).where(F.col("similarity") >= similarity).groupBy(
+        "doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "n")).alias("best"))
     return best.select("doc_id", "item_id", "best.similarity", (-F.col("best.back")).alias("start_word"),
-                       (F.col("best.n") + shingle_words - 1).alias("n_words"))
+                       (F.col("best.n") + shingle_words - 1).cast("int").alias("n_words"))

@@ -92,27 +92,58 @@ def test_components(spark):
     assert connected_components(links.where("a < 0")).count() == 0
 
 
-def test_leaks_equal_brute_force(spark):
-    rng = random.Random(3)
-    items = [sentence(rng, n) for n in (15, 20, 20, 40, 4)]
-    edited = items[3].split()
-    edited[-1] = "other"
-    texts = [sentence(rng, 60), sentence(rng, 30) + " " + items[0].upper().replace(" ", ", ") + ". " + sentence(rng, 9),
-             items[1], " ".join(edited), items[2][:len(items[2]) // 2], items[4], None, "", sentence(rng, 3) + " " + items[0]]
-    table = spark.createDataFrame(list(enumerate(items)) + [(9, None), (0, items[0])], "item_id long, text string")
-
+def leaks_by_trying_all_windows(texts, items):
     def shingles(text):
         words = (text or "").lower().replace(",", "").replace(".", "").split()
         return [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
 
-    want = set()
+    found = set()
     for d, text in enumerate(texts):
+        s = shingles(text)
         for i, item in enumerate(items):
-            s, own = shingles(text), Counter(shingles(item))
+            own = Counter(shingles(item))
             for at in range(max(1, len(s) - sum(own.values()) + 1)) if own else ():
                 window = Counter(s[at:at + sum(own.values())])
                 if sum((own & window).values()) >= 0.8 * sum((own | window).values()):
-                    want.add((d, i))
+                    found.add((d, i))
+                    break
+    return found
+
+
+def test_leaks_with_random_edits_equal_brute_force(spark):
+    rng = random.Random(8)
+    items = [sentence(rng, rng.choice([12, 30, 100, 101])) for _ in range(30)]
+    texts = []
+    for k in range(300):
+        words = items[k % 30].split()
+        for _ in range(rng.randrange(4)):
+            at, width = rng.randrange(len(words)), rng.randrange(1, 7)
+            words[at:at + rng.choice([0, width])] = sentence(rng, rng.choice([0, width])).split()
+        texts.append(" ".join([*sentence(rng, rng.choice([0, 1, 20])).split(), *words, *sentence(rng, rng.choice([0, 2, 30])).split()]))
+    words = items[next(i for i, x in enumerate(items) if len(x.split()) == 100)].split()
+    texts.append(" ".join([*words[:2], *sentence(rng, 5).split(), *words[2:-3], *sentence(rng, 4).split(), *words[-3:]]))
+    want = leaks_by_trying_all_windows(texts, items)
+    found = find_leaks(docs(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert 100 < len(want) < 280 and any(d == 300 for d, _ in want)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want
+
+
+def test_very_long_items_are_found(spark):
+    item = sentence(random.Random(9), 70_000)
+    found = find_leaks(docs(spark, ["Title " + item + " end"]), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert [tuple(r)[:4] for r in found.collect()] == [(0, 1, 1.0, 1)]
+
+
+def test_leaks_equal_brute_force(spark):
+    rng = random.Random(3)
+    items = [sentence(rng, n) for n in (15, 20, 20, 40, 4)]
+    edited = items[3].split()
+    edited[-1] = "other"
+    texts = [sentence(rng, 60), sentence(rng, 30) + " " + items[0].upper().replace(" ", ", ") + ". " + sentence(rng, 9),
+             items[1], " ".join(edited), items[2][:len(items[2]) // 2], items[4], None, "", sentence(rng, 3) + " " + items[0]]
+    table = spark.createDataFrame(list(enumerate(items)) + [(9, None), (0, items[0])], "item_id long, text string")
+
+    want = leaks_by_trying_all_windows(texts, items)
     found = find_leaks(docs(spark, texts).union(docs(spark, texts)), table)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == want == {(1, 0), (2, 1), (3, 3), (8, 0)}
     assert found.count() == 4
