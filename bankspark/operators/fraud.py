@@ -51,10 +51,10 @@ def customer_baselines(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> Dat
     hour, ties to the lowest. Everything is a map-side-combinable aggregate
     except the percentile, which uses the bucketed exact search.
     """
-    return _baseline_statistics(_window(txns, as_of, rules.baseline_days), rules)
+    return baseline_statistics(_window(txns, as_of, rules.baseline_days), rules)
 
 
-def _baseline_statistics(rows: DataFrame, rules: FraudRules) -> DataFrame:
+def baseline_statistics(rows: DataFrame, rules: FraudRules) -> DataFrame:
     w = rows.withColumn("_hour", F.hour("transaction_timestamp"))
     a = F.col("amount")
     base = w.groupBy("customer_id").agg(
@@ -81,10 +81,10 @@ def _baseline_statistics(rows: DataFrame, rules: FraudRules) -> DataFrame:
 def velocity_features(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
     """Each transaction of the last ``velocity_days`` days with its customer's
     trailing 1-hour and 24-hour activity, counted over window rows only."""
-    return _trailing_features(_window(txns, as_of, rules.velocity_days))
+    return trailing_features(_window(txns, as_of, rules.velocity_days))
 
 
-def _trailing_features(rows: DataFrame) -> DataFrame:
+def trailing_features(rows: DataFrame) -> DataFrame:
     w = rows.withColumn("transaction_amount", F.abs("amount"))
     carried = ["customer_id", "transaction_timestamp", "amount", "merchant_category", "channel",
                "description", "transaction_amount"]
@@ -231,9 +231,9 @@ def alerts_on_arrival(txns: DataFrame, arrived: DataFrame, rules: FraudRules = F
     judged = F.concat_ws("@", "customer_id", F.date_format("_day", "yyyyMMdd"))
     before = F.date_diff("_day", "transaction_date").between(1, rules.baseline_days)
     past = txns.join(days, "customer_id").filter(before).withColumn("customer_id", judged)
-    recent = _trailing_features(txns).join(arrived, "transaction_id", "left_semi") \
+    recent = trailing_features(txns).join(arrived, "transaction_id", "left_semi") \
         .withColumn("_day", F.to_date("transaction_timestamp")).withColumn("customer_id", judged).drop("_day")
-    anomalies = score_anomalies(recent, _baseline_statistics(past, rules), _dt.datetime(1970, 1, 1), rules,
+    anomalies = score_anomalies(recent, baseline_statistics(past, rules), _dt.datetime(1970, 1, 1), rules,
                                 ordered=False).drop("customer_id")
     dated = anomalies.join(new.select("transaction_id", "customer_id", "loaded_at"), "transaction_id")
     return _alerts(dated, F.col("loaded_at"), rules)
