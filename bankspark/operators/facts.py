@@ -135,7 +135,13 @@ def customer_daily_summary(facts: DataFrame, start=None, end=None) -> DataFrame:
         f = f.filter(F.col("transaction_date") >= date_lit(start))
     if end is not None:
         f = f.filter(F.col("transaction_date") <= date_lit(end))
-    ck, mk = F.col("channel_key"), F.col("merchant_key")
+    ck = F.col("channel_key")
+
+    def distinct_keys(key: str) -> Column:
+        """Distinct keys of a lookup with fewer than 63 rows, as bits of one number; unknown ones don't count."""
+        bit = F.expr(f"CASE WHEN {key} > 0 THEN shiftleft(1L, CAST({key} AS INT)) END")
+        return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0)).cast("long")
+
     return f.groupBy("customer_key", "customer_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("credit_amount").alias("total_credit_amount"),
@@ -148,8 +154,8 @@ def customer_daily_summary(facts: DataFrame, start=None, end=None) -> DataFrame:
         F.count_if(F.col("risk_score") > HIGH_RISK_SCORE).alias("high_risk_transactions"),
         F.count_if(F.col("is_flagged_transaction")).alias("flagged_transactions"),
         F.max("abs_transaction_amount").alias("max_transaction_amount"),
-        F.count_distinct(F.when(ck != -1, ck)).alias("channels_used"),
-        F.count_distinct(F.when(mk != -1, mk)).alias("merchant_categories_used"),
+        distinct_keys("channel_key").alias("channels_used"),
+        distinct_keys("merchant_key").alias("merchant_categories_used"),
     ).select(
         "customer_key", date_key("transaction_date").alias("date_key"), "customer_id",
         F.col("transaction_date").alias("summary_date"),

@@ -229,8 +229,11 @@ def alerts_on_arrival(txns: DataFrame, arrived: DataFrame, rules: FraudRules = F
     days = new.select("customer_id", F.col("transaction_date").alias("_day")).distinct()
     # One baseline for each customer and day: the pair stands in for the customer.
     judged = F.concat_ws("@", "customer_id", F.date_format("_day", "yyyyMMdd"))
-    before = F.date_diff("_day", "transaction_date").between(1, rules.baseline_days)
-    past = txns.join(days, "customer_id").filter(before).withColumn("customer_id", judged)
+    # A transaction counts for the days after it, so it meets just these, not all days of its customer.
+    counts_for = F.sequence(F.date_add("transaction_date", 1), F.date_add("transaction_date", rules.baseline_days))
+    past = txns.select("customer_id", "transaction_timestamp", "amount", "merchant_category", "channel",
+                       F.explode(counts_for).alias("_day")) \
+        .join(days, ["customer_id", "_day"]).withColumn("customer_id", judged)
     recent = trailing_features(txns).join(arrived, "transaction_id", "left_semi") \
         .withColumn("_day", F.to_date("transaction_timestamp")).withColumn("customer_id", judged).drop("_day")
     anomalies = score_anomalies(recent, baseline_statistics(past, rules), _dt.datetime(1970, 1, 1), rules,

@@ -39,6 +39,13 @@ def read_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def store_counts(spark: SparkSession, job: str, as_of, counts: dict[str, int], folder: str) -> None:
+    """Append what a load did to the table of reports in ``folder``: one row per count."""
+    rows = [(job, as_timestamp(as_of), name, int(n or 0)) for name, n in counts.items()]
+    spark.createDataFrame(rows, "job string, as_of timestamp_ntz, measure string, row_count long") \
+        .coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/load_report")
+
+
 class Marts:
     """The feeds of ``tables_dir`` and the marts built from them at ``as_of``.
 

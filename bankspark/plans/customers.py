@@ -18,7 +18,7 @@ from bankspark.operators import dimensions as dims
 from bankspark.operators import replay as rp
 from bankspark.operators import reports, staging
 from bankspark.operators.dedupe import latest_columns
-from bankspark.plans.context import DEFAULT_AS_OF, Marts, read_table, write_and_read
+from bankspark.plans.context import DEFAULT_AS_OF, Marts, read_table, store_counts, write_and_read
 from bankspark.sources import landing, schemas
 from bankspark.sources.tables import is_complete, list_dirs, table_path
 
@@ -141,11 +141,18 @@ def merge_customer_dimension(dim: DataFrame, snapshot: DataFrame, as_of, path: s
     return out, dict(obs.get)
 
 
-def customer_dimension_merge(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Today's snapshot merged into the dimension (empty on a first run)."""
+def customer_dimension_merge(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                             folder: str | None = None) -> DataFrame:
+    """Today's snapshot merged into the dimension (empty on a first run).
+
+    The dimension goes to ``folder``, by default a fresh one, and so do the numbers
+    of versions expired and inserted, as its ``load_report``.
+    """
     m = Marts(spark, tables_dir, as_of)
-    dim, _counts = merge_customer_dimension(dims.empty_customer_dimension(spark), m.snapshot, as_of,
-                                            m.scratch("dim_customer"))
+    folder = folder or m.scratch("customer-merge")
+    dim, counts = merge_customer_dimension(dims.empty_customer_dimension(spark), m.snapshot, as_of,
+                                           f"{folder}/dim_customer")
+    store_counts(spark, "customer_dimension_merge", as_of, counts, folder)
     return dim
 
 

@@ -9,7 +9,7 @@ from bankspark.functions.columns import as_date, date_lit
 from bankspark.operators import archive as arc
 from bankspark.operators import facts as fct
 from bankspark.operators import fraud, risk, segments as seg
-from bankspark.plans.context import DEFAULT_AS_OF, DEFAULT_DAY, Marts, read_table, write_and_read
+from bankspark.plans.context import DEFAULT_AS_OF, DEFAULT_DAY, Marts, read_table, store_counts, write_and_read
 from bankspark.sources.tables import is_complete, list_dirs
 
 LOADED_FACT_COLUMNS = [
@@ -55,11 +55,16 @@ def read_fact_table(spark: SparkSession, path: str, like: DataFrame) -> DataFram
 
 
 def load_transaction_facts(spark: SparkSession, tables_dir: str, start=None, end=None,
-                           as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Append a range of facts to an (initially empty) fact table; the result
-    is the rows this run appended."""
+                           as_of=DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
+    """Append a range of facts to the fact table in ``folder``, by default a fresh one.
+
+    The result is the rows this run appended; their number goes to the folder's ``load_report``.
+    """
     m = Marts(spark, tables_dir, as_of)
-    appended, _n = append_facts(None, m.facts_for(start, end), m.scratch("fact_transactions"))
+    folder = folder or m.scratch("fact-load")
+    path = f"{folder}/fact_transactions"
+    appended, n = append_facts(f"{path}/load=*" if list_dirs(spark, path) else None, m.facts_for(start, end), path)
+    store_counts(spark, "load_transaction_facts", as_of, {"facts_appended": n}, folder)
     return appended.select(*LOADED_FACT_COLUMNS)
 
 
@@ -174,9 +179,12 @@ def archive_range(m: Marts, archive_path: str | None, start=None, end=None) -> t
 
 
 def archive_transactions(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
-                         as_of=DEFAULT_AS_OF) -> DataFrame:
+                         as_of=DEFAULT_AS_OF, folder: str | None = None) -> DataFrame:
+    """Archive a date range in ``folder``, by default a fresh one; the number of rows goes to its ``load_report``."""
     m = Marts(spark, tables_dir, as_of)
-    rows, _n = archive_range(m, None, start_date, end_date)
+    folder = folder or m.scratch("archive")
+    rows, n = archive_range(m, f"{folder}/transactions", start_date, end_date)
+    store_counts(spark, "archive_transactions", as_of, {"rows_archived": n}, folder)
     return rows
 
 

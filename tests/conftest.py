@@ -16,6 +16,11 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", checkpoints)
+        # Spark keeps plans and metrics of the last 1,000 queries; over the whole suite they would fill the heap.
+        .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.ui.retainedJobs", "20")
+        .config("spark.ui.retainedStages", "20")
+        .config("spark.ui.retainedTasks", "200")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
