@@ -19,8 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankspark.llm.frames import materialise
-
 Product = Callable[[np.ndarray], np.ndarray]
 #: Largest residual of an eigenvector, relative to the largest eigenvalue.
 RESIDUAL = 1e-13

@@ -185,6 +185,7 @@ def test_preferences_share_one_prompt(spark):
 
 @pytest.mark.parametrize("query", [queries.archived_pages, queries.judged_urls, queries.page_main_text, queries.nearest_vectors,
                                    queries.line_tokens, queries.document_quality, queries.document_near_duplicates,
-                                   queries.benchmark_leaks, queries.packed_documents])
+                                   queries.benchmark_leaks, queries.packed_documents, queries.encoded_documents,
+                                   queries.document_manifest, queries.whitened_vectors])
 def test_queries_take_odd_tables(spark, data_root, query):
     assert query(spark, os.path.join(data_root, "odd")).count() > 0
