@@ -18,7 +18,7 @@ from bankspark.operators.archive import cluster_transactions as clustered_rows
 from bankspark.plans.context import DEFAULT_AS_OF, DEFAULT_DAY, Marts, read_table, write_and_read
 from bankspark.plans.customers import merge_customer_dimension
 from bankspark.plans.transactions import (
-    append_facts, archive_range, by_partition, read_fact_table, read_summary, restate_day,
+    append_facts, by_partition, read_fact_table, read_summary, restate_day,
     stored_facts, write_summary,
 )
 from bankspark.sources.tables import is_complete
