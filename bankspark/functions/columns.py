@@ -56,6 +56,16 @@ def epoch_micros(ts: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
 
 
+def small_side_key(column: str) -> Column:
+    """The join key of an aggregated side, written so that Spark shuffles that side anew.
+
+    Adaptive execution splits a hot key only where both sides of a join come
+    straight from a shuffle. An aggregate keeps its own partitioning, and the hot
+    key's rows of the other side would meet in one task.
+    """
+    return F.concat(F.col(column), F.lit(""))
+
+
 def ladder(steps: Sequence[tuple[Column, object]], default: object) -> Column:
     """First-match CASE ladder: ``steps`` are (condition, value) pairs."""
     expr = None

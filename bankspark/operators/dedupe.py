@@ -41,7 +41,8 @@ def in_window_latest(raw: DataFrame, cond: Column, key: str = "transaction_id")
     no earlier than the copy inside, so of the other rows just the key and load
     time are read, and only those loaded since the window's first row; on a feed
     in arrival order the scan skips most of history. Whole rows outside the
-    window are compared only where load times tie.
+    window are compared only where load times tie. A feed stored in folders by
+    ``loaded_month`` opens only the months since then.
     """
     inside = raw.filter(cond)
     since = inside.agg(F.min("loaded_at")).first()[0]
@@ -49,6 +50,8 @@ def in_window_latest(raw: DataFrame, cond: Column, key: str = "transaction_id")
         return inside
     best = latest_per_key(inside, key)
     outside = raw.filter(~F.coalesce(cond, F.lit(False)) & (F.col("loaded_at") >= ts_lit(since)))
+    if "loaded_month" in raw.columns:
+        outside = outside.filter(F.col("loaded_month") >= F.trunc(date_lit(since.date()), "month"))
     rivals = outside.select(key, "loaded_at").groupBy(key).agg(F.max("loaded_at").alias("_rival"))
     judged = best.join(rivals, key, "left")
     clear = judged.filter(F.col("_rival").isNull() | (F.col("_rival") < F.col("loaded_at")))

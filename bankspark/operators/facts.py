@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import as_date, date_key, date_lit, surrogate_key, time_key
+from bankspark.functions.columns import as_date, date_key, date_lit, small_side_key, surrogate_key, time_key
 from bankspark.operators.dedupe import (
     analysis_shape, analysis_transactions, in_window_latest, latest_per_key,
 )
@@ -19,6 +19,16 @@ FACT_COLUMNS = [
     "is_debit", "is_large_transaction", "is_international", "risk_score", "fraud_score",
     "is_flagged_transaction", "description", "merchant_name", "location_city", "location_country",
 ]
+FACT_SCHEMA = (
+    "transaction_key bigint, customer_key bigint, account_key bigint, date_key int, time_key int, "
+    "merchant_key bigint, channel_key bigint, transaction_id string, customer_id string, account_id string, "
+    "transaction_date date, transaction_timestamp timestamp_ntz, transaction_type string, "
+    "transaction_amount decimal(15,2), transaction_fee decimal(10,2), transaction_count int, "
+    "abs_transaction_amount decimal(15,2), credit_amount decimal(15,2), debit_amount decimal(15,2), "
+    "is_credit boolean, is_debit boolean, is_large_transaction boolean, is_international boolean, risk_score int, "
+    "fraud_score decimal(5,2), is_flagged_transaction boolean, description string, merchant_name string, "
+    "location_city string, location_country string"
+)
 SUMMARY_COLUMNS = [
     "customer_key", "date_key", "customer_id", "summary_date", "transaction_count",
     "total_credit_amount", "total_debit_amount", "net_transaction_amount", "atm_transactions",
@@ -69,14 +79,15 @@ def transaction_facts(txns: DataFrame, customer_dim: DataFrame, account_dim: Dat
     customer's partition adaptively. The two lookups have a fixed, tiny size
     and are broadcast.
     """
-    cust = customer_dim.filter(F.col("is_current")).select("customer_id", "customer_key")
-    acct = account_dim.select("account_id", "account_key")
+    cust = customer_dim.filter(F.col("is_current")).select(F.col("customer_id").alias("_customer"), "customer_key")
+    acct = account_dim.select(F.col("account_id").alias("_account"), "account_key")
     merch = F.broadcast(merchants.select("merchant_category", "merchant_key"))
     chan = F.broadcast(channels.select(F.col("channel_name").alias("channel"), "channel_key"))
     anom = anomalies.select("transaction_id", F.col("composite_anomaly_score").alias("_score"),
                             F.col("fraud_risk_level").alias("_level"))
     keys = txns.select("transaction_id", "customer_id", "account_id") \
-        .join(cust, "customer_id", "left").join(acct, "account_id", "left") \
+        .join(cust, F.col("customer_id") == small_side_key("_customer"), "left") \
+        .join(acct, F.col("account_id") == small_side_key("_account"), "left") \
         .select("transaction_id", "customer_key", "account_key")
     j = txns.join(anom, "transaction_id", "left").join(keys, "transaction_id", "left") \
         .join(merch, "merchant_category", "left").join(chan, "channel", "left")

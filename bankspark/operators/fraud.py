@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bankspark.functions.columns import (
-    as_date, as_timestamp, day_of_week_sunday0, flag_list, ladder, mean_of, ts_lit,
+    as_date, as_timestamp, day_of_week_sunday0, flag_list, ladder, mean_of, small_side_key, ts_lit,
 )
 from bankspark.functions.rules import FRAUD, FraudRules
 from bankspark.operators.dedupe import transactions_in_window
@@ -81,13 +81,25 @@ def baseline_statistics(rows: DataFrame, rules: FraudRules) -> DataFrame:
 def velocity_features(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
     """Each transaction of the last ``velocity_days`` days with its customer's
     trailing 1-hour and 24-hour activity, counted over window rows only."""
-    return trailing_features(_window(txns, as_of, rules.velocity_days))
+    window = _window(txns, as_of, rules.velocity_days)
+    return described(trailing_features(window), window)
+
+
+def described(rows: DataFrame, txns: DataFrame) -> DataFrame:
+    """``rows`` with the free text of their transactions, after ``channel``.
+
+    Texts can be long, so the computations leave them behind and only the rows
+    of a result fetch them.
+    """
+    at = rows.columns.index("channel") + 1
+    return rows.join(txns.select("transaction_id", "description"), "transaction_id") \
+        .select(*rows.columns[:at], "description", *rows.columns[at:])
 
 
 def trailing_features(rows: DataFrame) -> DataFrame:
     w = rows.withColumn("transaction_amount", F.abs("amount"))
     carried = ["customer_id", "transaction_timestamp", "amount", "merchant_category", "channel",
-               "description", "transaction_amount"]
+               "transaction_amount"]
     act = trailing_activity(w.withColumn("row_id", F.col("transaction_id")), "customer_id",
                             "transaction_timestamp", "transaction_amount", "merchant_category",
                             payload=carried)
@@ -104,7 +116,7 @@ def trailing_features(rows: DataFrame) -> DataFrame:
 
 def _signals(velocity: DataFrame, baselines: DataFrame, rules: FraudRules) -> DataFrame:
     v, b = velocity.alias("v"), baselines.alias("b")
-    j = v.join(b, F.col("v.customer_id") == F.col("b.customer_id"), "inner")
+    j = v.join(b, F.col("v.customer_id") == small_side_key("b.customer_id"), "inner")
     amt = F.col("v.amount").cast("double")
     z = F.when(F.col("b.stddev_amount") > 0,
                F.abs(amt - F.col("b.avg_amount")) / F.col("b.stddev_amount")) \
@@ -130,14 +142,14 @@ def _signals(velocity: DataFrame, baselines: DataFrame, rules: FraudRules) -> Da
 
 def anomaly_signals(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
     """Five signals per recent transaction of a customer with a baseline."""
-    s = _signals(velocity_features(txns, as_of, rules), customer_baselines(txns, as_of, rules), rules)
+    velocity = trailing_features(_window(txns, as_of, rules.velocity_days))
+    s = _signals(velocity, customer_baselines(txns, as_of, rules), rules)
     return s.select("transaction_id", "customer_id", F.col("_z").alias("amount_z_score"),
                     "large_transaction_flag", "time_anomaly_score", "velocity_anomaly_score",
                     "weekend_anomaly_flag")
 
 
-def score_anomalies(velocity: DataFrame, baselines: DataFrame, as_of,
-                    rules: FraudRules = FRAUD, ordered: bool = True) -> DataFrame:
+def score_anomalies(velocity: DataFrame, baselines: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
     """Composite score, risk level and ordered alert flags; keeps scores above 0."""
     s = _signals(velocity, baselines, rules)
     z = F.col("_z")
@@ -147,11 +159,10 @@ def score_anomalies(velocity: DataFrame, baselines: DataFrame, as_of,
     s = s.withColumn("composite_anomaly_score", composite) \
         .filter(F.col("composite_anomaly_score") > 0)
     c = F.col("composite_anomaly_score")
-    out = s.select(
+    return s.select(
         "transaction_id", "customer_id",
         F.to_date("transaction_timestamp").alias("transaction_date"),
-        "transaction_timestamp", "amount", "merchant_category", "channel", "description",
-        "transaction_hour",
+        "transaction_timestamp", "amount", "merchant_category", "channel", "transaction_hour",
         F.round(z, 2).alias("amount_z_score"),
         "time_anomaly_score", "velocity_anomaly_score", "large_transaction_flag",
         "weekend_anomaly_flag", "composite_anomaly_score",
@@ -167,25 +178,28 @@ def score_anomalies(velocity: DataFrame, baselines: DataFrame, as_of,
         "transactions_last_hour", "transactions_last_24h", "amount_last_24h",
         ts_lit(as_of).alias("analyzed_at"),
     )
-    if ordered:
-        out = out.orderBy(F.desc("composite_anomaly_score"), F.desc("transaction_timestamp"))
-    return out
+
+
+def scored_transactions(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
+    """``transaction_anomalies`` unsorted and without free texts, for joins and aggregates."""
+    return score_anomalies(trailing_features(_window(txns, as_of, rules.velocity_days)),
+                           customer_baselines(txns, as_of, rules), as_of, rules)
 
 
 def transaction_anomalies(txns: DataFrame, as_of, rules: FraudRules = FRAUD,
                           ordered: bool = True) -> DataFrame:
     """Recent transactions with a positive composite anomaly score, worst and
-    newest first (the sort is only applied when ``ordered``; consumers that
-    join or aggregate pass False)."""
-    return score_anomalies(velocity_features(txns, as_of, rules),
-                           customer_baselines(txns, as_of, rules), as_of, rules, ordered)
+    newest first (the sort is only applied when ``ordered``)."""
+    out = described(scored_transactions(txns, as_of, rules), txns)
+    return out.orderBy(F.desc("composite_anomaly_score"), F.desc("transaction_timestamp")) if ordered else out
 
 
 def of_recent_customers(txns: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
     """The transactions of customers who were active in the alert window. No other customer can raise an alert."""
     start = as_timestamp(as_of) - _dt.timedelta(hours=rules.alert_window_hours)
     recent = txns.filter(F.col("transaction_timestamp").between(ts_lit(start), ts_lit(as_of)))
-    return txns.join(recent.select("customer_id").distinct(), "customer_id", "left_semi").select(*txns.columns)
+    recent = recent.select(F.col("customer_id").alias("_recent")).distinct()
+    return txns.join(recent, F.col("customer_id") == small_side_key("_recent"), "left_semi")
 
 
 def fraud_alerts(anomalies: DataFrame, as_of, rules: FraudRules = FRAUD) -> DataFrame:
@@ -229,16 +243,17 @@ def alerts_on_arrival(txns: DataFrame, arrived: DataFrame, rules: FraudRules = F
     days = new.select("customer_id", F.col("transaction_date").alias("_day")).distinct()
     # One baseline for each customer and day: the pair stands in for the customer.
     judged = F.concat_ws("@", "customer_id", F.date_format("_day", "yyyyMMdd"))
-    # A transaction counts for the days after it, so it meets just these, not all days of its customer.
-    counts_for = F.sequence(F.date_add("transaction_date", 1), F.date_add("transaction_date", rules.baseline_days))
-    past = txns.select("customer_id", "transaction_timestamp", "amount", "merchant_category", "channel",
-                       F.explode(counts_for).alias("_day")) \
-        .join(days, ["customer_id", "_day"]).withColumn("customer_id", judged)
+    # Each customer's judged days, at most those of the calendar. A transaction is repeated for those it counts for.
+    judged_days = days.groupBy(F.col("customer_id").alias("_customer")).agg(F.collect_list("_day").alias("_days"))
+    counts_for = F.filter("_days", lambda day: F.date_diff(day, "transaction_date").between(1, rules.baseline_days))
+    past = txns.join(judged_days, F.col("customer_id") == small_side_key("_customer")).select(
+        "customer_id", "transaction_timestamp", "amount", "merchant_category", "channel",
+        F.explode(counts_for).alias("_day")).withColumn("customer_id", judged)
     recent = trailing_features(txns).join(arrived, "transaction_id", "left_semi") \
         .withColumn("_day", F.to_date("transaction_timestamp")).withColumn("customer_id", judged).drop("_day")
-    anomalies = score_anomalies(recent, baseline_statistics(past, rules), _dt.datetime(1970, 1, 1), rules,
-                                ordered=False).drop("customer_id")
-    dated = anomalies.join(new.select("transaction_id", "customer_id", "loaded_at"), "transaction_id")
+    anomalies = score_anomalies(recent, baseline_statistics(past, rules), _dt.datetime(1970, 1, 1), rules) \
+        .drop("customer_id")
+    dated = anomalies.join(new.select("transaction_id", "customer_id", "description", "loaded_at"), "transaction_id")
     return _alerts(dated, F.col("loaded_at"), rules)
 
 

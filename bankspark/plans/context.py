@@ -111,8 +111,8 @@ class Marts:
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        """Unordered anomalies, for joins and aggregates."""
-        return fraud.transaction_anomalies(self.fraud_txns, self.as_of, ordered=False)
+        """Unordered anomalies without free texts, for joins and aggregates."""
+        return fraud.scored_transactions(self.fraud_txns, self.as_of)
 
     def facts_for(self, start=None, end=None) -> DataFrame:
         txns = fct.transactions_in_range(self.raw.bank_transactions, start, end)

@@ -210,8 +210,8 @@ def backfill_marts(m: Marts, root: str | None = None, leave_out: DataFrame | Non
     if leave_out is not None:
         txns = txns.join(leave_out.select("transaction_id"), "transaction_id", "left_anti")
     facts = fct.transaction_facts(txns, dim, m.account_dim, m.merchants, m.channels, m.anomalies)
-    appended, n = append_facts(None, facts, facts_path)
-    all_facts = read_fact_table(m.spark, facts_path, appended)
+    _, n = append_facts(None, facts, facts_path)
+    all_facts = read_fact_table(m.spark, facts_path)
     summary_path = f"{root}/fact_customer_daily"
     write_summary(fct.customer_daily_summary(all_facts), summary_path)
     return MartsRun(root, dim_path, facts_path, summary_path, all_facts, calendar, n, counts)
@@ -281,12 +281,13 @@ def run_daily_load(m: Marts, root: str, day) -> list[tuple]:
         existing = f"{facts_path}/load=*" if _subdirs(spark, facts_path) else None
         txns = fct.transactions_in_range(m.raw.bank_transactions, d, d)
         facts = fct.transaction_facts(txns, dim, m.account_dim, m.merchants, m.channels, m.anomalies)
-        appended, n = append_facts(existing, facts, facts_path)
-        state["facts"] = read_fact_table(spark, facts_path, appended)
+        _, n = append_facts(existing, facts, facts_path)
+        state["facts"] = read_fact_table(spark, facts_path)
+        state["facts of the day"] = read_fact_table(spark, facts_path, d, d)
         return n, None
 
     def summaries():
-        facts = state.get("facts")
+        facts = state.get("facts of the day")
         if facts is None:
             raise RuntimeError("no fact table")
         rows = restate_day(facts, f"{root}/fact_customer_daily", d)
@@ -297,7 +298,7 @@ def run_daily_load(m: Marts, root: str, day) -> list[tuple]:
         if dim is None or facts is None:
             raise RuntimeError("marts incomplete")
         v = quality.validate_marts(dim, facts).collect()
-        r = quality.reconcile_transaction_counts(m.raw.bank_transactions, facts, d).collect()
+        r = quality.reconcile_transaction_counts(m.raw.bank_transactions, state["facts of the day"], d).collect()
         problems = [f"{x['table_name']} {x['check_type']}: {x['record_count']}" for x in v
                     if x["check_result"] == "FAIL"]
         raw_row = [x for x in r if x["source_layer"] == "RAW_LAYER"][0]
@@ -348,7 +349,7 @@ def late_row_restatement(spark: SparkSession, tables_dir: str, load_day=DEFAULT_
     late_facts = fct.transaction_facts(txns, spark.read.parquet(run.dim_path), m.account_dim,
                                        m.merchants, m.channels, m.anomalies)
     append_facts(f"{run.facts_path}/load=*", late_facts, run.facts_path)
-    facts = read_fact_table(spark, run.facts_path, late_facts)
+    facts = read_fact_table(spark, run.facts_path)
     days = late.select(F.col("transaction_date")).distinct()
     restated = fct.customer_daily_summary(facts.join(days, "transaction_date", "left_semi"))
     by_partition(restated, "summary_date", "customer_key").write.mode("overwrite") \

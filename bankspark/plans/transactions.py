@@ -33,13 +33,20 @@ def transaction_facts(spark: SparkSession, tables_dir: str, start=None, end=None
 def append_facts(existing_path: str | None, facts: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Append the facts not yet in the table at ``existing_path`` to ``path``
     (the same table, or a new one on a first run); returns the appended rows
-    as written and their count."""
+    as written and their count.
+
+    A load is stored by month and sorted by day, so reads of a date range open
+    only its months. Rows of a month meet in one task, or in several if they are many.
+    """
     spark = facts.sparkSession
-    existing = read_table(spark, existing_path, facts) if existing_path else None
-    new = fct.new_facts(existing, facts)
+    existing = read_fact_table(spark, existing_path.removesuffix("/load=*")) if existing_path else None
     obs = Observation("facts_appended")
+    new = fct.new_facts(existing, facts).observe(obs, F.count(F.lit(1)).alias("n"))
     batch = f"{path}/load={_token()}"
-    new.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(batch)
+    new.withColumn("transaction_month", F.trunc("transaction_date", "month")) \
+        .hint("rebalance", F.col("transaction_month")) \
+        .sortWithinPartitions("transaction_month", "transaction_date") \
+        .write.mode("errorifexists").partitionBy("transaction_month").parquet(batch)
     return read_table(spark, batch, facts), int(obs.get["n"])
 
 
@@ -49,9 +56,17 @@ def _token() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def read_fact_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """All loads of a fact table (one sub-folder per load)."""
-    return spark.read.schema(like.schema).parquet(f"{path}/load=*").select(*like.columns)
+def read_fact_table(spark: SparkSession, path: str, start=None, end=None) -> DataFrame:
+    """All loads of a fact table (one sub-folder per load), or just a date range of them."""
+    facts = spark.read.schema(f"{fct.FACT_SCHEMA}, transaction_month date") \
+        .option("basePath", path).parquet(f"{path}/load=*")
+    if start is not None:
+        first = date_lit(as_date(start))
+        facts = facts.filter((F.col("transaction_month") >= F.trunc(first, "month")) & (F.col("transaction_date") >= first))
+    if end is not None:
+        last = date_lit(as_date(end))
+        facts = facts.filter((F.col("transaction_month") <= last) & (F.col("transaction_date") <= last))
+    return facts.select(*fct.FACT_COLUMNS)
 
 
 def load_transaction_facts(spark: SparkSession, tables_dir: str, start=None, end=None,
@@ -75,18 +90,16 @@ def stored_facts(m: Marts, start=None, end=None) -> DataFrame:
     Otherwise just the range is built and written once, into that folder or a
     fresh one; a partial range is never left where a full table is expected.
     """
+    return read_fact_table(m.spark, _fact_folder(m, start, end), start, end)
+
+
+def _fact_folder(m: Marts, start=None, end=None) -> str:
     whole = start is None and end is None
     path = f"{m.marts_dir}/fact_transactions" if m.marts_dir else None
-    if path and list_dirs(m.spark, path):
-        facts = read_fact_table(m.spark, path, m.facts)
-        if start is not None:
-            facts = facts.filter(F.col("transaction_date") >= date_lit(as_date(start)))
-        if end is not None:
-            facts = facts.filter(F.col("transaction_date") <= date_lit(as_date(end)))
-        return facts
-    appended, _n = append_facts(None, m.facts_for(start, end),
-                                path if path and whole else m.scratch("fact_transactions"))
-    return appended
+    if not (path and list_dirs(m.spark, path)):
+        path = path if path and whole else m.scratch("fact_transactions")
+        append_facts(None, m.facts_for(start, end), path)
+    return path
 
 
 def customer_daily_summary(spark: SparkSession, tables_dir: str, start=None, end=None,
@@ -127,10 +140,9 @@ def restate_daily_summary(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
                           as_of=DEFAULT_AS_OF) -> DataFrame:
     """Restate one day of a stored summary table built over all dates."""
     m = Marts(spark, tables_dir, as_of)
-    facts = stored_facts(m)
-    root = m.scratch("fact_customer_daily")
-    write_summary(fct.customer_daily_summary(facts), root)
-    return restate_day(facts, root, day).select(*RESTATED_COLUMNS)
+    path, root = _fact_folder(m), m.scratch("fact_customer_daily")
+    write_summary(fct.customer_daily_summary(read_fact_table(spark, path)), root)
+    return restate_day(read_fact_table(spark, path, day, day), root, day).select(*RESTATED_COLUMNS)
 
 
 def account_balance_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,

@@ -35,10 +35,10 @@ def test_fact_keys_and_amount_split(spark, tiny):
 def test_loads_are_idempotent_and_summaries_add_up(spark, tiny, tmp_path):
     m = Marts(spark, tiny)
     path = str(tmp_path / "facts")
-    first, n1 = tx.append_facts(None, m.facts_for(None, dt.date(2025, 6, 30)), path)
+    _first, n1 = tx.append_facts(None, m.facts_for(None, dt.date(2025, 6, 30)), path)
     _again, n2 = tx.append_facts(f"{path}/load=*", m.facts_for(None, dt.date(2025, 6, 30)), path)
     _rest, n3 = tx.append_facts(f"{path}/load=*", m.facts_for(dt.date(2025, 7, 1), None), path)
-    table = tx.read_fact_table(spark, path, first)
+    table = tx.read_fact_table(spark, path)
     assert n2 == 0 and n1 + n3 == table.count() == table.select("transaction_id").distinct().count()
     assert table.exceptAll(m.facts).count() == 0
     summary = fct.customer_daily_summary(table)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bankspark.functions.columns import epoch_micros
+from bankspark.functions.columns import epoch_micros, small_side_key
 from bankspark.operators.stats import exact_percentile, trailing_activity
 
 T0 = dt.datetime(2025, 12, 30, 23, 30, 0)
@@ -83,3 +83,23 @@ def test_exact_percentile_matches_percentile(spark):
         diff = j.filter(~(F.abs(F.col("w") - F.col("q")) <= 1e-9) & F.col("w").isNotNull())
         assert diff.count() == 0, (p, diff.collect()[:3])
         assert j.filter(F.col("w").isNotNull()).count() == got.count()
+
+
+def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.when(F.col("id") % 10 < 8, "hot").otherwise(F.col("id").cast("string")).alias("k"), F.col("id").alias("v"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        total = rows.groupBy(F.col("k").alias("_k")).agg(F.sum("v").alias("total"))
+        joined = rows.join(total, F.col("k") == small_side_key("_k"))
+        assert len(joined.collect()) == 200_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
