@@ -91,14 +91,16 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, long_list: int = 200
     shared = BYTES - max_bits
     index = prints.select("fingerprint", F.explode(_position_keys(F.col("fingerprint"), shared)).alias("key"))
     sizes = index.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    lists = materialise(index.join(sizes, "key"), "simhash-lists")
+    # Spark takes the exploded index for as small as the fingerprints and would broadcast it.
+    lists = materialise(index.join(sizes.hint("merge"), "key"), "simhash-lists")
 
     short = lists.where(F.col("n") <= long_list).select("key", "fingerprint")
     same_bytes = sum(
         (F.shiftright(F.col("a").bitwiseXOR(F.col("b")), 8 * p).bitwiseAND(F.lit(0xFF)) == 0).cast("int")
         for p in range(BYTES))
     pairs = (
-        short.withColumnRenamed("fingerprint", "a").join(short.withColumnRenamed("fingerprint", "b"), "key")
+        short.withColumnRenamed("fingerprint", "a")
+        .join(short.withColumnRenamed("fingerprint", "b").hint("merge"), "key")
         .where((F.col("a") < F.col("b")) & (same_bytes >= shared)
                & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
         .select("a", "b"))
@@ -124,7 +126,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = materialise(fingerprints(docs, id_col, text_col, shingle_words, seed), "simhash-prints")
     known = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-known")
     roots = connected_components(fingerprint_links(known, max_bits))
-    linked = known.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    linked = known.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint")
     groups = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = linked.join(groups, "component").select("fingerprint", "component_id")
     # Written first, so that the join below can split a fingerprint that many documents share.

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bankspark.llm.attribution import attribute_tokens
+from bankspark.llm import simhash
 from bankspark.llm.components import connected_components
 from bankspark.llm.decontamination import find_leaks
 from bankspark.llm.packing import pack_documents
@@ -84,6 +85,26 @@ def test_long_lists_split_no_group(spark):
     assert short == long and len(set(short.values())) <= 12
 
 
+def broadcasts_in(monkeypatch, module):
+    """Records for each table that ``module`` stores whether its plan broadcasts one side of a join."""
+    found, store = {}, module.materialise
+
+    def recording(df, label):
+        found[label] = found.get(label, False) or "BroadcastExchange" in df._jdf.queryExecution().executedPlan().toString()
+        return store(df, label)
+
+    monkeypatch.setattr(module, "materialise", recording)
+    return found
+
+
+def test_no_fingerprint_list_passes_through_the_driver(spark, tmp_path, monkeypatch):
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    found = broadcasts_in(monkeypatch, simhash)
+    links = fingerprint_links(spark.read.parquet(f"{tmp_path}/prints"))
+    assert found == {"simhash-lists": False}
+    assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)]
     links = spark.createDataFrame([*chain, *chain[:3], (100, 90), (95, 100), (7, 7)], "a long, b long")
