@@ -12,14 +12,14 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest of the node and its neighbours."""
     both = links.union(links.select("parent", "child")).toDF("node", "other")
     least = both.groupBy("node").agg(F.min("other").alias("least"))
-    return (both.where("other > node").join(least, "node")
+    return (both.where("other > node").join(least.hint("merge"), "node")
             .select(F.col("other").alias("child"), F.least("least", "node").alias("parent")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("child").agg(F.min("parent").alias("least"))
-    moved = (links.join(least, "child").where("parent > least")
+    moved = (links.join(least.hint("merge"), "child").where("parent > least")
              .select(F.col("parent").alias("child"), F.col("least").alias("parent")))
     return moved.union(least.select("child", "least")).distinct()
 
@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of longs. Large-star and small-star steps alternate
     until nothing moves. Each round's links are written to the shared checkpoint
-    folder; only their count and checksum reach the driver.
+    folder; only their count and checksum reach the driver. The joins are merge
+    joins: compressed links look small, and a broadcast would pass through the driver.
     """
     a, b = links.columns
     now = materialise(links.where(F.col(a) != F.col(b)).select(

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from bankspark.llm.attribution import attribute_tokens
-from bankspark.llm import simhash
+from bankspark.llm import components, simhash
 from bankspark.llm.components import connected_components
 from bankspark.llm.decontamination import find_leaks
 from bankspark.llm.packing import pack_documents
@@ -105,6 +105,12 @@ def test_no_fingerprint_list_passes_through_the_driver(spark, tmp_path, monkeypa
     assert "BroadcastExchange" not in links._jdf.queryExecution().executedPlan().toString()
 
 
+def test_no_round_of_links_passes_through_the_driver(spark, monkeypatch):
+    found = broadcasts_in(monkeypatch, components)
+    connected_components(spark.range(100).selectExpr("id AS a", "id + 1 AS b")).collect()
+    assert found == {"components": False}
+
+
 def test_components(spark):
     chain = [(i, i + 1) for i in range(40)]
     links = spark.createDataFrame([*chain, *chain[:3], (100, 90), (95, 100), (7, 7)], "a long, b long")
