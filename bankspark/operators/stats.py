@@ -79,6 +79,11 @@ def exact_percentile(df: DataFrame, group_cols: Sequence[str], value_col: str, p
         *g, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias(out_col))
 
 
+def _dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` in as many partitions as the session has for shuffles."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _bucket_of(micros: Column, width: int) -> Column:
     return F.floor(micros / width).cast("long")
 
@@ -122,8 +127,8 @@ def trailing_activity(rows: DataFrame, key: str, ts: str, amount: str, category:
     # entry, so every event finds its carry row.
     totals = base.groupBy("_k", "_d").agg(
         F.count(F.lit(1)).alias("_tn"), F.sum("_a").alias("_tsa"), F.count("_a").alias("_tna"))
-    probe_days = base.select("_k", _bucket_of(F.col("_t") - short_us, width).alias("_d")).unionByName(
-        base.select("_k", _bucket_of(F.col("_t") - long_us, width).alias("_d"))).distinct()
+    probe_days = base.select("_k", F.explode(F.array(
+        *(_bucket_of(F.col("_t") - offset, width) for offset in (short_us, long_us)))).alias("_d")).distinct()
     days = totals.unionByName(
         probe_days.select("_k", "_d", F.lit(0).cast("long").alias("_tn"),
                           F.lit(None).cast(totals.schema["_tsa"].dataType).alias("_tsa"),
@@ -148,22 +153,21 @@ def trailing_activity(rows: DataFrame, key: str, ts: str, amount: str, category:
     bounds = cat_days.groupBy("_k", "_d").agg(F.collect_list("_b").alias("_bounds"))
     carry = carry.join(bounds, ["_k", "_d"], "left")
 
-    # Event stream. kind orders events at one instant: probes for "< x" (0)
-    # before the rows themselves (1).
-    real = base.select("row_id", "_k", "_d", "_t", F.lit(1).alias("_kind"), F.lit("row").alias("_tag"),
-                       F.lit(1).alias("_n"), "_a", "_m", "_p")
-    none_a = F.lit(None).cast(base.schema["_a"].dataType)
-    none_p = F.lit(None).cast(base.schema["_p"].dataType)
+    # Event stream: each row and its two probes, from one pass over the rows. kind
+    # orders events at one instant: probes for "< x" (0) before the rows themselves (1).
+    def event(offset: int, tag: str, kind: int) -> Column:
+        return F.struct((F.col("_t") - offset).alias("_t"), F.lit(kind).alias("_kind"), F.lit(tag).alias("_tag"))
 
-    def probe(offset: int, tag: str) -> DataFrame:
-        t = F.col("_t") - offset
-        return base.select("row_id", "_k", _bucket_of(t, width).alias("_d"), t.alias("_t"),
-                           F.lit(0).alias("_kind"),
-                           F.lit(tag).alias("_tag"), F.lit(0).alias("_n"), none_a.alias("_a"),
-                           F.lit(None).cast("string").alias("_m"), none_p.alias("_p"))
+    def of_row(c: str) -> Column:
+        return F.when(F.col("_kind") == 1, F.col(c)).alias(c)
 
-    events = real.unionByName(probe(short_us, "short")).unionByName(probe(long_us, "long"))
-    ev = events.join(carry, ["_k", "_d"], "left")
+    events = base.select("row_id", "_k", "_a", "_m", "_p", F.inline(F.array(
+        event(0, "row", 1), event(short_us, "short", 0), event(long_us, "long", 0)))) \
+        .select("row_id", "_k", _bucket_of(F.col("_t"), width).alias("_d"), "_t", "_kind", "_tag",
+                F.col("_kind").alias("_n"), of_row("_a"), of_row("_m"), of_row("_p"))
+    # Several sorts follow in the same tasks. With a fixed number of partitions Spark does not merge
+    # them into a few by their compressed size, and a task's memory stays small.
+    ev = _dealt(events, "_k", "_d").join(carry, ["_k", "_d"], "left")
 
     # Previous and next occurrence of the row's category (rows only).
     w_cat = Window.partitionBy("_k", "_d", "_kind", "_m").orderBy("_t")
@@ -203,7 +207,7 @@ def _finish(ev: DataFrame, day_flags: DataFrame, payload: Sequence[str]) -> Data
     def at(tag: str, c: str) -> Column:
         return F.max(F.when(F.col("_tag") == tag, F.col(c)))
 
-    piv = pre.groupBy("row_id").agg(
+    piv = _dealt(pre, "row_id").groupBy("row_id").agg(
         at("row", "_p").alias("_p"),
         at("row", "_pn").alias("n_t"), at("short", "_pn").alias("n_s"), at("long", "_pn").alias("n_l"),
         at("row", "_psa").alias("s_t"), at("long", "_psa").alias("s_l"),

@@ -103,3 +103,9 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_activity_is_spread_over_all_shuffle_partitions(spark):
+    df = spark.createDataFrame(_rows(), "row_id string, k string, t timestamp_ntz, a decimal(15,2), m string")
+    plan = trailing_activity(df, "k", "t", "a", "m")._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
