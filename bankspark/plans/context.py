@@ -1,9 +1,10 @@
 """Shared inputs of the jobs: the raw feeds of one directory and the marts
 derived from them, each built lazily once per job.
 
-Every frame here is a lazy plan over the raw Parquet feeds; nothing is
-collected. A job that writes a table reads it back, so later steps start from
-the written files rather than from a long lineage.
+Every frame here is a lazy plan over the raw Parquet feeds, or a table stored
+when it is first needed; nothing is collected. A job that writes a table reads
+it back, so later steps start from the written files rather than from a long
+lineage.
 """
 
 from __future__ import annotations
@@ -107,12 +108,13 @@ class Marts:
 
     @cached_property
     def fraud_txns(self) -> DataFrame:
-        return fraud.fraud_window(self.raw.bank_transactions, self.as_of)
+        """The transactions that fraud scores look back on. Scores use them many times over, so they are stored."""
+        return write_and_read(fraud.fraud_window(self.raw.bank_transactions, self.as_of), self.scratch("fraud_txns"))
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        """Unordered anomalies without free texts, for joins and aggregates."""
-        return fraud.scored_transactions(self.fraud_txns, self.as_of)
+        """Unordered anomalies without free texts, for joins and aggregates; stored, so that jobs score once."""
+        return write_and_read(fraud.scored_transactions(self.fraud_txns, self.as_of), self.scratch("anomalies"))
 
     def facts_for(self, start=None, end=None) -> DataFrame:
         txns = fct.transactions_in_range(self.raw.bank_transactions, start, end)

@@ -92,3 +92,11 @@ def test_anomaly_scoring_signals(spark):
     import hashlib
 
     assert rec["alert_id"] == hashlib.md5(b"T0104").hexdigest()
+
+
+def test_scores_start_from_stored_transactions(spark, tiny):
+    from bankspark.plans import transactions as tx
+
+    for scores in (tx.velocity_features, tx.anomaly_signals, tx.fraud_dashboard):
+        files = scores(spark, tiny).inputFiles()
+        assert files and not any("bank_transactions" in name for name in files)
