@@ -85,11 +85,12 @@ def transaction_facts(txns: DataFrame, customer_dim: DataFrame, account_dim: Dat
     chan = F.broadcast(channels.select(F.col("channel_name").alias("channel"), "channel_key"))
     anom = anomalies.select("transaction_id", F.col("composite_anomaly_score").alias("_score"),
                             F.col("fraud_risk_level").alias("_level"))
-    keys = txns.select("transaction_id", "customer_id", "account_id") \
+    # Null ids match nothing, but are not filtered out: a filter would make Spark deduplicate once more for the keys.
+    keys = txns.select(F.expr("coalesce(transaction_id, uuid())").alias("_id"), "customer_id", "account_id") \
         .join(cust, F.col("customer_id") == small_side_key("_customer"), "left") \
         .join(acct, F.col("account_id") == small_side_key("_account"), "left") \
-        .select("transaction_id", "customer_key", "account_key")
-    j = txns.join(anom, "transaction_id", "left").join(keys, "transaction_id", "left") \
+        .select("_id", "customer_key", "account_key")
+    j = txns.join(anom, "transaction_id", "left").join(keys, F.col("transaction_id") == F.col("_id"), "left") \
         .join(merch, "merchant_category", "left").join(chan, "channel", "left")
     a = F.col("amount")
     fraud = F.coalesce(F.col("_score"), F.lit(0))

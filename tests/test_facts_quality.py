@@ -1,11 +1,13 @@
 """Facts, idempotent loads, summaries, restatement and the mart checks."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from bankspark.operators import facts as fct
 from bankspark.operators import quality
+from bankspark.operators.dedupe import analysis_transactions
 from bankspark.plans import operations as op
 from bankspark.plans import transactions as tx
 from bankspark.plans.context import Marts
@@ -107,3 +109,15 @@ def test_daily_load_log(spark, tiny):
     assert log["Transaction Facts"]["status"] == "SUCCESS"
     assert log["Populate Dimensions"]["error_message"] is None
     assert log["Daily Summaries"]["records_processed"] >= 0
+
+
+def test_facts_deduplicate_transactions_once(spark, tiny):
+    m = Marts(spark, tiny)
+    parts = (m.customer_dim, m.account_dim, m.merchants, m.channels, m.anomalies)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        facts = fct.transaction_facts(analysis_transactions(m.raw.bank_transactions), *parts)
+        plan = facts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(re.findall(r"partial_max\(struct\(loaded_at, [^)]*merchant_category", plan)) == 1
