@@ -206,10 +206,10 @@ def backfill_marts(m: Marts, root: str | None = None, leave_out: DataFrame | Non
     dim, counts = merge_customer_dimension(dims.empty_customer_dimension(m.spark), m.snapshot,
                                            m.as_of, dim_path)
     facts_path = f"{root}/fact_transactions"
-    txns = fct.transactions_in_range(m.raw.bank_transactions)
+    raw = m.raw.bank_transactions
     if leave_out is not None:
-        txns = txns.join(leave_out.select("transaction_id"), "transaction_id", "left_anti")
-    facts = fct.transaction_facts(txns, dim, m.account_dim, m.merchants, m.channels, m.anomalies)
+        raw = raw.join(leave_out.select("transaction_id"), "transaction_id", "left_anti")
+    facts = fct.transaction_facts(fct.transactions_in_range(raw), dim, m.account_dim, m.merchants, m.channels, m.anomalies)
     _, n = append_facts(None, facts, facts_path)
     all_facts = read_fact_table(m.spark, facts_path)
     summary_path = f"{root}/fact_customer_daily"
@@ -342,10 +342,11 @@ def late_row_restatement(spark: SparkSession, tables_dir: str, load_day=DEFAULT_
     partitions; each of them holds at least its late facts, so none is empty.
     """
     m = Marts(spark, tables_dir, as_of)
+    m.account_dim = write_and_read(m.account_dim, m.scratch("dim_account"))
     late = write_and_read(fct.late_arrivals(m.raw.bank_transactions, load_day), m.scratch("late_transactions"))
     run = backfill_marts(m, leave_out=late)
-    txns = fct.transactions_in_range(m.raw.bank_transactions).join(
-        late.select("transaction_id"), "transaction_id", "left_semi")
+    txns = fct.transactions_in_range(m.raw.bank_transactions.join(
+        late.select("transaction_id"), "transaction_id", "left_semi"))
     late_facts = fct.transaction_facts(txns, spark.read.parquet(run.dim_path), m.account_dim,
                                        m.merchants, m.channels, m.anomalies)
     append_facts(f"{run.facts_path}/load=*", late_facts, run.facts_path)
