@@ -48,7 +48,9 @@ def in_window_latest(raw: DataFrame, cond: Column, key: str = "transaction_id")
     since = inside.agg(F.min("loaded_at")).first()[0]
     if since is None:
         return inside
-    best = latest_per_key(inside, key)
+    # A fixed number of partitions keeps each task's share small; by their compressed size they would be merged into a few.
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    best = latest_per_key(inside.repartition(partitions, key), key)
     outside = raw.filter(~F.coalesce(cond, F.lit(False)) & (F.col("loaded_at") >= ts_lit(since)))
     if "loaded_month" in raw.columns:
         outside = outside.filter(F.col("loaded_month") >= F.trunc(date_lit(since.date()), "month"))
