@@ -37,29 +37,25 @@ def in_window_latest(raw: DataFrame, cond: Column, key: str = "transaction_id")
     satisfies ``cond`` (a condition on raw columns).
 
     The answer is exact, as if the whole feed were deduplicated first, but only
-    the window is read in full. A copy outside it can win only if it was loaded
-    no earlier than the copy inside, so of the other rows just the key and load
-    time are read, and only those loaded since the window's first row; on a feed
-    in arrival order the scan skips most of history. Whole rows outside the
-    window are compared only where load times tie. A feed stored in folders by
-    ``loaded_month`` opens only the months since then.
+    the window is compared in full. A copy outside it can win only if it was
+    loaded no earlier than the copy inside, so other rows are read only if loaded
+    since the window's first row; on a feed in arrival order the scan skips most
+    of history. Of these, only copies of keys inside the window are compared with
+    it, so each row of the window is shuffled whole just once. A feed stored in
+    folders by ``loaded_month`` opens only the months since then.
     """
     inside = raw.filter(cond)
     since = inside.agg(F.min("loaded_at")).first()[0]
     if since is None:
         return inside
-    # A fixed number of partitions keeps each task's share small; by their compressed size they would be merged into a few.
-    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    best = latest_per_key(inside.repartition(partitions, key), key)
     outside = raw.filter(~F.coalesce(cond, F.lit(False)) & (F.col("loaded_at") >= ts_lit(since)))
     if "loaded_month" in raw.columns:
         outside = outside.filter(F.col("loaded_month") >= F.trunc(date_lit(since.date()), "month"))
-    rivals = outside.select(key, "loaded_at").groupBy(key).agg(F.max("loaded_at").alias("_rival"))
-    judged = best.join(rivals, key, "left")
-    clear = judged.filter(F.col("_rival").isNull() | (F.col("_rival") < F.col("loaded_at")))
-    tied = judged.filter(F.col("_rival") == F.col("loaded_at")).select(*raw.columns)
-    copies = outside.join(tied.select(key), key, "left_semi")
-    return clear.select(*raw.columns).unionByName(latest_per_key(tied.unionByName(copies), key).filter(cond))
+    crossing = outside.select(key).join(inside.select(key), key, "left_semi")
+    rivals = outside.join(crossing, key, "left_semi").select(*raw.columns)
+    # A fixed number of partitions keeps each task's share small; by their compressed size they would be merged into a few.
+    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return latest_per_key(inside.unionByName(rivals).repartition(partitions, key), key).filter(cond)
 
 
 def latest_columns(raw: DataFrame, columns: list[str], key: str = "transaction_id") -> DataFrame:

@@ -53,6 +53,15 @@ def test_copies_that_move_across_the_window_edge(spark):
     assert got.filter(F.col("transaction_id") == "T7").collect()[0]["amount"] == Decimal("3.00")
 
 
+def test_a_window_is_shuffled_whole_just_once(spark):
+    when = dt.datetime(2025, 12, 30, 10)
+    # A made-up transaction for the test.
+    raw = spark.createDataFrame([("T1", "C1", "A1", when, "Debit", Decimal("1.00"), "Gas", "x", "ATM", when)],
+                                schemas.BANK_TRANSACTIONS)
+    plan = transactions_in_window(raw, first_day=dt.date(2025, 12, 1), as_of=AS_OF)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("REPARTITION_BY_NUM") == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_windows_match_whole_feed_dedupe(spark, data_root, scale):
     raw = RawTables(spark, os.path.join(data_root, scale)).bank_transactions
