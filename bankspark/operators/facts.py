@@ -29,6 +29,12 @@ FACT_SCHEMA = (
     "fraud_score decimal(5,2), is_flagged_transaction boolean, description string, merchant_name string, "
     "location_city string, location_country string"
 )
+# The columns that the other fact columns follow from; see ``complete_facts``.
+FACT_SOURCES = [
+    "customer_key", "account_key", "merchant_key", "channel_key", "transaction_id", "customer_id", "account_id",
+    "transaction_date", "transaction_timestamp", "transaction_type", "transaction_amount", "risk_score",
+    "fraud_score", "is_flagged_transaction", "description",
+]
 SUMMARY_COLUMNS = [
     "customer_key", "date_key", "customer_id", "summary_date", "transaction_count",
     "total_credit_amount", "total_debit_amount", "net_transaction_amount", "atm_transactions",
@@ -92,19 +98,34 @@ def transaction_facts(txns: DataFrame, customer_dim: DataFrame, account_dim: Dat
         .select("_id", "customer_key", "account_key")
     j = txns.join(anom, "transaction_id", "left").join(keys, F.col("transaction_id") == F.col("_id"), "left") \
         .join(merch, "merchant_category", "left").join(chan, "channel", "left")
-    a = F.col("amount")
     fraud = F.coalesce(F.col("_score"), F.lit(0))
-    return j.select(
+    return complete_facts(j.select(
+        *[F.coalesce(F.col(k), F.lit(-1)).cast("long").alias(k)
+          for k in ("customer_key", "account_key", "merchant_key", "channel_key")],
+        "transaction_id", "customer_id", "account_id", "transaction_date", "transaction_timestamp",
+        "transaction_type", F.col("amount").alias("transaction_amount"),
+        F.least(F.lit(100), fraud * 10).cast("int").alias("risk_score"),
+        fraud.cast("decimal(5,2)").alias("fraud_score"),
+        F.coalesce(F.col("_level").isin("HIGH_RISK", "MEDIUM_RISK"), F.lit(False))
+        .alias("is_flagged_transaction"),
+        "description",
+    ))
+
+
+def complete_facts(sources: DataFrame, *others: str) -> DataFrame:
+    """All fact columns, worked out from those of ``FACT_SOURCES``, then the ``others`` as they are.
+
+    A shuffle of facts moves about half as much if it moves the sources alone.
+    """
+    a = F.col("transaction_amount")
+    return sources.select(
         surrogate_key("transaction_id", "TXN_", 12).alias("transaction_key"),
-        F.coalesce(F.col("customer_key"), F.lit(-1)).cast("long").alias("customer_key"),
-        F.coalesce(F.col("account_key"), F.lit(-1)).cast("long").alias("account_key"),
+        "customer_key", "account_key",
         date_key("transaction_date").alias("date_key"),
         time_key("transaction_timestamp").alias("time_key"),
-        F.coalesce(F.col("merchant_key"), F.lit(-1)).cast("long").alias("merchant_key"),
-        F.coalesce(F.col("channel_key"), F.lit(-1)).cast("long").alias("channel_key"),
+        "merchant_key", "channel_key",
         "transaction_id", "customer_id", "account_id", "transaction_date", "transaction_timestamp",
-        "transaction_type",
-        a.alias("transaction_amount"),
+        "transaction_type", "transaction_amount",
         F.lit(0).cast("decimal(10,2)").alias("transaction_fee"),
         F.lit(1).alias("transaction_count"),
         F.abs(a).alias("abs_transaction_amount"),
@@ -114,14 +135,11 @@ def transaction_facts(txns: DataFrame, customer_dim: DataFrame, account_dim: Dat
         F.coalesce(a < 0, F.lit(False)).alias("is_debit"),
         F.coalesce(F.abs(a) > LARGE_AMOUNT, F.lit(False)).alias("is_large_transaction"),
         F.lit(False).alias("is_international"),
-        F.least(F.lit(100), fraud * 10).cast("int").alias("risk_score"),
-        fraud.cast("decimal(5,2)").alias("fraud_score"),
-        F.coalesce(F.col("_level").isin("HIGH_RISK", "MEDIUM_RISK"), F.lit(False))
-        .alias("is_flagged_transaction"),
-        "description",
+        "risk_score", "fraud_score", "is_flagged_transaction", "description",
         F.col("description").alias("merchant_name"),
         F.lit("Calgary").alias("location_city"),
         F.lit("Canada").alias("location_country"),
+        *others,
     )
 
 

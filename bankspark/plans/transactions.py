@@ -37,17 +37,20 @@ def append_facts(existing_path: str | None, facts: DataFrame, path: str) -> tupl
 
     A load is stored by month and sorted by day, so reads of a date range open
     only its months. Rows of a month meet in one task, or in several if they are many.
+    Columns that follow from others are worked out after that shuffle.
     """
     spark = facts.sparkSession
     existing = read_fact_table(spark, existing_path.removesuffix("/load=*")) if existing_path else None
-    obs = Observation("facts_appended")
-    new = fct.new_facts(existing, facts).observe(obs, F.count(F.lit(1)).alias("n"))
-    batch = f"{path}/load={_token()}"
-    new.withColumn("transaction_month", F.trunc("transaction_date", "month")) \
+    others = [c for c in facts.columns if c not in fct.FACT_COLUMNS]
+    by_month = fct.new_facts(existing, facts).select(*fct.FACT_SOURCES, *others) \
+        .withColumn("transaction_month", F.trunc("transaction_date", "month")) \
         .hint("rebalance", F.col("transaction_month")) \
-        .sortWithinPartitions("transaction_month", "transaction_date") \
+        .sortWithinPartitions("transaction_month", "transaction_date")
+    batch = f"{path}/load={_token()}"
+    fct.complete_facts(by_month, *others, "transaction_month") \
         .write.mode("errorifexists").partitionBy("transaction_month").parquet(batch)
-    return read_table(spark, batch, facts), int(obs.get["n"])
+    appended = read_table(spark, batch, facts)
+    return appended, appended.count()
 
 
 def _token() -> str:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -34,6 +35,20 @@ def test_fact_keys_and_amount_split(spark, tiny):
     facts.unpersist()
 
 
+def test_facts_follow_from_their_sources(spark):
+    # Made-up facts for the test.
+    rows = [(1, 2, 3, 4, "TXN_000000000001", "C1", "A1", dt.date(2025, 3, 1), dt.datetime(2025, 3, 1, 10, 20), "Debit",
+             Decimal("-12000.00"), 30, Decimal("3.00"), False, "rent"),
+            (-1, -1, -1, -1, "TXN_000000000002", "C2", None, dt.date(2025, 4, 1), dt.datetime(2025, 4, 1), None,
+             None, 0, Decimal("0.00"), False, None)]
+    empty = spark.createDataFrame([], fct.FACT_SCHEMA)
+    facts = fct.complete_facts(spark.createDataFrame(rows, empty.select(*fct.FACT_SOURCES).schema))
+    assert facts.dtypes == empty.dtypes
+    first, second = facts.orderBy("transaction_id").collect()
+    assert (first["debit_amount"], first["credit_amount"], first["is_large_transaction"]) == (Decimal("12000.00"), 0, True)
+    assert (first["date_key"], first["merchant_name"], second["is_debit"]) == (20250301, "rent", False)
+
+
 def test_loads_are_idempotent_and_summaries_add_up(spark, tiny, tmp_path):
     m = Marts(spark, tiny)
     path = str(tmp_path / "facts")
