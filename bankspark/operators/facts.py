@@ -199,7 +199,8 @@ def account_balance_daily(facts: DataFrame, account_dim: DataFrame,
 
     Facts are first reduced to one row per (account, day); the running balance
     is a window per account over those daily rows, so its partition holds one
-    row per active day, however busy the account."""
+    row per active day, however busy the account. Accounts find their owner's key
+    first, so the balances stay where the window left them."""
     daily = facts.filter(F.col("account_id").isNotNull()) \
         .groupBy("account_id", "transaction_date").agg(
             F.sum("credit_amount").alias("daily_credits"),
@@ -214,7 +215,7 @@ def account_balance_daily(facts: DataFrame, account_dim: DataFrame,
                               "credit_limit")
     cur = customer_dim.filter(F.col("is_current")).select(F.col("customer_id").alias("_owner"),
                                                           "customer_key")
-    j = daily.join(acct, "account_id", "left").join(cur, "_owner", "left")
+    j = daily.join(acct.join(cur, "_owner", "left"), "account_id", "left")
     limit = F.col("credit_limit")
     owed = F.greatest(-F.col("closing_balance"), F.lit(0))
     util = F.least(F.round(owed * 100 / limit, 2), F.lit(999.99).cast("decimal(5,2)"))

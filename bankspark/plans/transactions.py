@@ -151,6 +151,7 @@ def restate_daily_summary(spark: SparkSession, tables_dir: str, day=DEFAULT_DAY,
 def account_balance_daily(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                           marts_dir: str | None = None) -> DataFrame:
     m = Marts(spark, tables_dir, as_of, marts_dir)
+    m.account_dim = write_and_read(m.account_dim, m.scratch("dim_account"))  # for the facts and for their balances
     return fct.account_balance_daily(stored_facts(m), m.account_dim, m.customer_dim)
 
 

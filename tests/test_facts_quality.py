@@ -49,6 +49,21 @@ def test_facts_follow_from_their_sources(spark):
     assert (first["date_key"], first["merchant_name"], second["is_debit"]) == (20250301, "rent", False)
 
 
+def test_balances_find_the_key_of_their_owner(spark):
+    # Made-up facts, accounts and customers for the test.
+    facts = spark.createDataFrame([("A1", dt.date(2025, 3, d), Decimal(c), Decimal("1.00")) for d, c in ((1, "5.00"), (2, "0.00"))]
+                                  + [("A2", dt.date(2025, 3, 1), Decimal("2.00"), Decimal("0.00"))],
+                                  "account_id string, transaction_date date, credit_amount decimal(15,2), debit_amount decimal(15,2)")
+    accounts = spark.createDataFrame([("A1", 11, "C1", Decimal("10.00"))],
+                                     "account_id string, account_key long, customer_id string, credit_limit decimal(15,2)")
+    customers = spark.createDataFrame([("C1", 21, True), ("C1", 20, False)], "customer_id string, customer_key long, is_current boolean")
+    daily = fct.account_balance_daily(facts, accounts, customers)
+    assert sorted((r["account_key"], r["customer_key"], r["closing_balance"]) for r in daily.collect()) == [
+        (-1, -1, Decimal("2.00")), (11, 21, Decimal("3.00")), (11, 21, Decimal("4.00"))]
+    joins = [line for line in daily._jdf.queryExecution().executedPlan().toString().splitlines() if "Join [" in line]
+    assert "[account_id" in joins[0]
+
+
 def test_loads_are_idempotent_and_summaries_add_up(spark, tiny, tmp_path):
     m = Marts(spark, tiny)
     path = str(tmp_path / "facts")
