@@ -19,7 +19,7 @@ def _log(df):
 def test_nightly_loads_share_marts_and_survive_a_failing_step(spark, tiny, tmp_path, monkeypatch):
     marts = str(tmp_path / "marts")
     first = _log(op.daily_load(spark, tiny, dt.date(2025, 12, 30), marts_dir=marts))
-    before = spark.read.parquet(f"{marts}/fact_transactions/load=*").count()
+    before = spark.read.option("basePath", f"{marts}/fact_transactions").parquet(f"{marts}/fact_transactions/load=*").count()
     assert first["Transaction Facts"]["records_processed"] == before > 0
 
     def broken(*_args):
@@ -31,7 +31,7 @@ def test_nightly_loads_share_marts_and_survive_a_failing_step(spark, tiny, tmp_p
     failed = second.pop("Populate Dimensions")
     assert failed["status"] == "FAILED" and failed["error_message"].endswith("x" * 3000)
     assert {s["status"] for s in second.values()} == {"SUCCESS"}
-    facts = spark.read.parquet(f"{marts}/fact_transactions/load=*")
+    facts = spark.read.option("basePath", f"{marts}/fact_transactions").parquet(f"{marts}/fact_transactions/load=*")
     assert facts.count() == before + second["Transaction Facts"]["records_processed"] > before
     assert facts.select("transaction_id").distinct().count() == facts.count()
     again = _log(op.daily_load(spark, tiny, DAY, marts_dir=marts))
